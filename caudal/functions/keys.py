@@ -19,8 +19,11 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from caudal.workers import ship_package
+
 
 def normalize_text(s: str | None) -> str | None:
     """Python statement of the rule, used by the exact UDF and by tests."""
@@ -78,4 +81,5 @@ def _normalize_exact(s: pd.Series) -> pd.Series:
 def normalize_key_exact(col: Column | str) -> Column:
     """Full-Unicode normalisation in an Arrow UDF, for scripts ``translate`` cannot fold."""
     c = F.col(col) if isinstance(col, str) else col
+    ship_package(SparkSession.getActiveSession())
     return _normalize_exact(c)

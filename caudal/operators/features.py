@@ -1,9 +1,10 @@
 """Feature engineering: one-hot flags, min-max scaling and mean centring.
 
-Scaling bounds and means are computed by one aggregate that Spark evaluates
-once as a scalar subquery inside the plan, so the fact table is read in a
-single stage and nothing is collected by the driver. Fixed bounds can be passed
-instead, so that training and scoring tables line up.
+Scaling is fit and applied as in MLlib: one aggregate gives the bounds (a
+single row), and applying them is a projection with literal parameters that
+stays in whole-stage code generation. Fixed bounds can be passed instead, so
+that training and scoring tables line up. Means for centring are an in-plan
+scalar subquery, evaluated once.
 """
 
 from __future__ import annotations
@@ -41,13 +42,16 @@ def one_hot(df: DataFrame, col: str, levels: Sequence | None = None,
     return out.drop(col) if drop else out
 
 
-def min_max_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[Column, Column]]:
-    """Per column, (min, max) over its non-null values as in-plan scalar subqueries."""
-    agg = df.agg(*[F.min(c).cast("double").alias(f"min_{i}") for i, c in enumerate(cols)],
-                 *[F.max(c).cast("double").alias(f"max_{i}") for i, c in enumerate(cols)])
-    agg = agg.select(F.struct(*agg.columns).alias("b"))
-    bounds = agg.scalar()
-    return {c: (bounds[f"min_{i}"], bounds[f"max_{i}"]) for i, c in enumerate(cols)}
+def min_max_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Fit the scaler: per column, (min, max) of its non-null values.
+
+    One aggregate over the table; only its single row (two numbers per
+    column) reaches the driver. The bounds are plain parameters, so a scoring
+    table can be scaled with the bounds of its training table.
+    """
+    row = df.agg(*[F.min(c).cast("double").alias(f"min_{i}") for i, c in enumerate(cols)],
+                 *[F.max(c).cast("double").alias(f"max_{i}") for i, c in enumerate(cols)]).first()
+    return {c: (row[f"min_{i}"], row[f"max_{i}"]) for i, c in enumerate(cols)}
 
 
 def min_max_scale(df: DataFrame, cols: Sequence[str],
@@ -58,10 +62,13 @@ def min_max_scale(df: DataFrame, cols: Sequence[str],
     out = {}
     for c in cols:
         lo, hi = bounds[c]
-        lo = lo if isinstance(lo, Column) else F.lit(float(lo))
-        hi = hi if isinstance(hi, Column) else F.lit(float(hi))
         x = F.col(c).cast("double")
-        out[c] = F.when(x.isNull(), None).when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
+        if lo is None or hi is None:
+            out[c] = F.lit(None).cast("double")
+        elif hi == lo:
+            out[c] = F.when(x.isNull(), None).otherwise(F.lit(0.0))
+        else:
+            out[c] = (x - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
     return df.withColumns(out)
 
 

@@ -147,3 +147,81 @@ def regional_features_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
 def regional_features_reference_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-region table in the keyless layout with one 0/1 flag per region."""
     return reference_layout(region_flags(conformed_regional(spark, source_dir)))
+
+
+def _with(**ctes) -> str:
+    return "WITH " + ",\n".join(f"{k} AS ({v})" for k, v in ctes.items())
+
+
+def _reference_sql():
+    from caudal.plans.climate import DAILY_CLIMATE_SQL
+    from caudal.plans.feeds import INFLOW_CURRENT_UPSERT_SQL, STORAGE_CURRENT_UPSERT_SQL
+    from caudal.plans.sites import RESOLVE_SITE_CODES_SQL
+    fill = """
+SELECT Fecha, CodigoSerieHidrologica, RegionHidrologica, AportesHidricosEnergia,
+       last_value(PromedioAcumuladoEnergia IGNORE NULLS) OVER (
+         PARTITION BY CodigoSerieHidrologica ORDER BY Fecha
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS PromedioAcumuladoEnergia,
+       first_value(MediaHistoricaEnergia IGNORE NULLS) OVER (
+         PARTITION BY CodigoSerieHidrologica ORDER BY Fecha
+         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS MediaHistoricaEnergia
+FROM cur_inflow"""
+    site = """
+SELECT CodigoEmbalse, arg_min(latitude, (CASE WHEN match = 'name' THEN 0 ELSE 1 END, reservoir, elementId)) AS latitude,
+       arg_min(longitude, (CASE WHEN match = 'name' THEN 0 ELSE 1 END, reservoir, elementId)) AS longitude
+FROM resolved WHERE CodigoEmbalse IS NOT NULL GROUP BY CodigoEmbalse"""
+    detail = """
+SELECT c.Fecha, c.CodigoEmbalse, c.VolumenUtilDiarioEnergia, c.CapacidadUtilEnergia, c.VolumenTotalEnergia,
+       c.VertimientosEnergia, c.RegionHidrologica, k.SST, k.ANOM, s.latitude, s.longitude,
+       CAST(day(c.Fecha) AS INTEGER) AS Dia, CAST(month(c.Fecha) AS INTEGER) AS Mes,
+       CAST(year(c.Fecha) AS INTEGER) AS Anio
+FROM cur_storage c JOIN clim k ON c.Fecha = k.Fecha LEFT JOIN site s ON c.CodigoEmbalse = s.CodigoEmbalse"""
+    regional = """
+SELECT a.Fecha, a.RegionHidrologica, a.VolumenUtilDiarioEnergia, a.CapacidadUtilEnergia, a.VolumenTotalEnergia,
+       a.VertimientosEnergia, a.SST, a.ANOM, b.AportesHidricosEnergia,
+       last_value(b.PromedioAcumuladoEnergia IGNORE NULLS) OVER (
+         PARTITION BY a.RegionHidrologica ORDER BY a.Fecha
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS PromedioAcumuladoEnergia,
+       first_value(b.MediaHistoricaEnergia IGNORE NULLS) OVER (
+         PARTITION BY a.RegionHidrologica ORDER BY a.Fecha
+         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS MediaHistoricaEnergia,
+       CAST(day(a.Fecha) AS INTEGER) AS Dia, CAST(month(a.Fecha) AS INTEGER) AS Mes,
+       CAST(year(a.Fecha) AS INTEGER) AS Anio
+FROM (SELECT Fecha, RegionHidrologica, avg(VolumenUtilDiarioEnergia) AS VolumenUtilDiarioEnergia,
+             avg(CapacidadUtilEnergia) AS CapacidadUtilEnergia, max(VolumenTotalEnergia) AS VolumenTotalEnergia,
+             coalesce(sum(VertimientosEnergia), 0) AS VertimientosEnergia, avg(SST) AS SST, avg(ANOM) AS ANOM
+      FROM detail WHERE RegionHidrologica IS NOT NULL GROUP BY ALL) a
+LEFT JOIN (SELECT Fecha, RegionHidrologica, coalesce(sum(AportesHidricosEnergia), 0) AS AportesHidricosEnergia,
+                  avg(PromedioAcumuladoEnergia) AS PromedioAcumuladoEnergia,
+                  max(MediaHistoricaEnergia) AS MediaHistoricaEnergia
+           FROM filled WHERE RegionHidrologica IS NOT NULL GROUP BY ALL) b
+  ON a.Fecha = b.Fecha AND a.RegionHidrologica = b.RegionHidrologica"""
+    base = dict(cur_storage=STORAGE_CURRENT_UPSERT_SQL, clim=DAILY_CLIMATE_SQL,
+                resolved=RESOLVE_SITE_CODES_SQL, site=site, detail=detail)
+    return {
+        "fill_inflow_gaps": _with(cur_inflow=INFLOW_CURRENT_UPSERT_SQL) + fill,
+        "detail_features": _with(**base) + "\nSELECT * FROM detail",
+        "regional_features": _with(**base, cur_inflow=INFLOW_CURRENT_UPSERT_SQL, filled=fill,
+                                   regional=regional) + "\nSELECT * FROM regional",
+    }
+
+
+_SQL = _reference_sql()
+FILL_INFLOW_GAPS_SQL = _SQL["fill_inflow_gaps"]
+DETAIL_FEATURES_SQL = _SQL["detail_features"]
+REGIONAL_FEATURES_SQL = _SQL["regional_features"]
+
+
+def _scaled_sql(base_sql: str, columns: list[str], scaled: list[str]) -> str:
+    cols = []
+    for c in columns:
+        if c not in scaled:
+            cols.append(c)
+            continue
+        cols.append(f"CASE WHEN {c} IS NULL THEN NULL WHEN max({c}) OVER () = min({c}) OVER () THEN 0.0 "
+                    f"ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END AS {c}")
+    return f"WITH t AS ({base_sql}) SELECT {', '.join(cols)} FROM t"
+
+
+DETAIL_FEATURES_SCALED_SQL = _scaled_sql(DETAIL_FEATURES_SQL, DETAIL_COLUMNS, DETAIL_SCALED)
+REGIONAL_FEATURES_SCALED_SQL = _scaled_sql(REGIONAL_FEATURES_SQL, REGIONAL_COLUMNS, [*REGIONAL_MEASURES, *CALENDAR])

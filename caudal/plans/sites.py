@@ -25,13 +25,15 @@ DEFAULT_AS_OF = dt.date(2026, 12, 31)
 SITE_COLUMNS = ["snapshot_date", "elementId", "reservoir", "latitude", "longitude"]
 
 
-def response_failure(body: Column = F.col("body"), status: Column = F.col("http_status")) -> Column:
+def response_failure(body: Column | None = None, status: Column | None = None) -> Column:
     """The first failing usability check of a response, null if it is usable.
 
     In order: 'http_status' (not 200), 'unparseable' (null or invalid JSON),
     'header_code' (header.code missing or not 200), 'no_data' (data missing,
     null or not a list).
     """
+    body = F.col("body") if body is None else body
+    status = F.col("http_status") if status is None else status
     root = F.get_json_object(body, "$")
     code = F.get_json_object(body, "$.header.code")
     data_len = F.json_array_length(F.get_json_object(body, "$.data"))
@@ -160,3 +162,60 @@ def unresolved_site_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     sites = ingest_site_snapshots(spark, source_dir)
     directory = clean_directory(read_feed(spark, source_dir, "reservoir_listing"))
     return unresolved_labels(sites, directory)
+
+
+# Reference statements in DuckDB SQL over the landed tables, used by the tests.
+_RESPONSES_SQL = """
+SELECT *, CASE
+    WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+    WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
+    WHEN TRY_CAST(json_extract_string(body, '$.header.code') AS DOUBLE) IS DISTINCT FROM 200 THEN 'header_code'
+    WHEN json_type(body, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'no_data' END AS reason
+FROM site_responses
+"""
+
+INGEST_SITE_SNAPSHOTS_SQL = """
+WITH r AS (""" + _RESPONSES_SQL + """),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, page
+                                                  ORDER BY fetched_at DESC, response_id DESC) AS rn
+                     FROM r WHERE reason IS NULL) WHERE rn = 1),
+recs AS (SELECT snapshot_date, unnest(from_json(json_extract(body, '$.data'),
+           '[{"elementId":"BIGINT","reservoir":"VARCHAR","latitude":"DOUBLE","longitude":"DOUBLE"}]')) AS rec
+         FROM u)
+SELECT snapshot_date, rec.elementId AS elementId, rec.reservoir AS reservoir,
+       rec.latitude AS latitude, rec.longitude AS longitude
+FROM recs WHERE rec.latitude IS NOT NULL
+"""
+
+VALIDATE_SITE_RESPONSES_SQL = """
+SELECT response_id, snapshot_date, page, reason FROM (""" + _RESPONSES_SQL + """) WHERE reason IS NOT NULL
+"""
+
+SITE_SNAPSHOT_AS_OF_SQL = """
+WITH s AS (""" + INGEST_SITE_SNAPSHOTS_SQL + """)
+SELECT * FROM s WHERE snapshot_date = (SELECT max(snapshot_date) FROM s WHERE snapshot_date <= DATE '2026-12-31')
+"""
+
+RESOLVE_SITE_CODES_SQL = """
+WITH s AS (SELECT *, strip_accents(replace(reservoir, ' ', '')) AS k FROM (""" + SITE_SNAPSHOT_AS_OF_SQL + """)),
+d AS (SELECT DISTINCT CodigoEmbalse, NombreEmbalse FROM reservoir_listing),
+byname AS (SELECT DISTINCT s.elementId, d.CodigoEmbalse FROM s JOIN d
+           ON strip_accents(replace(d.NombreEmbalse, ' ', '')) = s.k),
+bycode AS (SELECT DISTINCT s.elementId, d.CodigoEmbalse FROM s JOIN d ON d.CodigoEmbalse = s.k
+           WHERE s.elementId NOT IN (SELECT elementId FROM byname))
+SELECT s.elementId, s.reservoir, m.CodigoEmbalse, m.match, s.latitude, s.longitude
+FROM s JOIN (SELECT elementId, CodigoEmbalse, 'name' AS match FROM byname
+             UNION ALL SELECT elementId, CodigoEmbalse, 'code' FROM bycode) m USING (elementId)
+UNION ALL
+SELECT elementId, reservoir, NULL, 'none', latitude, longitude FROM s
+WHERE elementId NOT IN (SELECT elementId FROM byname UNION ALL SELECT elementId FROM bycode)
+"""
+
+UNRESOLVED_SITE_LABELS_SQL = """
+WITH s AS (SELECT *, strip_accents(replace(reservoir, ' ', '')) AS k FROM (""" + INGEST_SITE_SNAPSHOTS_SQL + """)),
+d AS (SELECT DISTINCT CodigoEmbalse, NombreEmbalse FROM reservoir_listing)
+SELECT snapshot_date, elementId, reservoir, k AS normalized FROM s
+WHERE k IS NULL OR (k NOT IN (SELECT strip_accents(replace(NombreEmbalse, ' ', '')) FROM d
+                              WHERE NombreEmbalse IS NOT NULL)
+                    AND k NOT IN (SELECT CodigoEmbalse FROM d))
+"""

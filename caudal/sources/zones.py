@@ -46,3 +46,11 @@ def workspace(spark: SparkSession, source_dir: str) -> str:
 def zone_path(base: str, zone: str, name: str) -> str:
     """Path of dataset ``name`` in ``zone`` below ``base``."""
     return f"{base.rstrip('/')}/{zone}/{name}"
+
+
+def materialize(df):
+    """Write ``df`` to the session's shared checkpoint folder and return it with its
+    lineage cut, so later stages (and retries after a lost executor) read the
+    written files instead of recomputing the plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
