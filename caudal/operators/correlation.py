@@ -30,28 +30,30 @@ def safe_r(x: Column, y: Column) -> Column:
 def correlation_matrix(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """``(variable_1, variable_2, r)`` for every ordered pair, diagonal included.
 
-    Each pair uses its own complete rows. The upper triangle is computed in
-    one aggregate (a single scan with partial aggregation) and mirrored; the
-    diagonal is 1 wherever the column has two distinct values.
+    Each pair uses its own complete rows. Every input row is expanded into
+    one small row per unordered column pair and aggregated by pair: a
+    generator and a four-function aggregate that both stay in whole-stage
+    code generation, with partial aggregation leaving k(k+1)/2 rows per task.
+    (A single aggregate over k(k+1)/2 pairs would exceed the code generator's
+    field limit and run interpreted.) The diagonal is 1 wherever the column
+    has two distinct values; the triangle is mirrored for both orientations.
     """
     names = list(names or cols)
     k = len(cols)
-    aggs = []
-    for i in range(k):
-        for j in range(i, k):
-            x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-            if i == j:
-                aggs.append(F.when((F.count(x) >= 2) & (F.var_pop(x) > 0), F.lit(1.0)).alias(f"r_{i}_{j}"))
-            else:
-                aggs.append(safe_r(x, y).alias(f"r_{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i in range(k):
-        for j in range(k):
-            a, b = min(i, j), max(i, j)
-            rows.append(F.struct(F.lit(names[i]).alias("variable_1"), F.lit(names[j]).alias("variable_2"),
-                                 F.col(f"r_{a}_{b}").alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    x = [F.col(c).cast("double") for c in cols]
+    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("x"), x[j].alias("y"))
+             for i in range(k) for j in range(i, k)]
+    long = df.select(F.inline(F.array(*pairs)))
+    r = long.groupBy("i", "j").agg(safe_r(F.col("x"), F.col("y")).alias("r"))
+    r = r.withColumn("r", F.when((F.col("i") == F.col("j")) & F.col("r").isNotNull(), F.lit(1.0))
+                     .otherwise(F.col("r")))
+    label = F.array(*[F.lit(n) for n in names])
+    both = F.explode(F.when(F.col("i") == F.col("j"), F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b"))))
+                     .otherwise(F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                                        F.struct(F.col("j").alias("a"), F.col("i").alias("b")))))
+    out = r.select(both.alias("p"), "r")
+    return out.select(F.element_at(label, F.col("p.a") + 1).alias("variable_1"),
+                      F.element_at(label, F.col("p.b") + 1).alias("variable_2"), "r")
 
 
 def tidy_correlations(matrix: DataFrame) -> DataFrame:
@@ -77,32 +79,58 @@ def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_
     r is null when the window has fewer than ``window`` rows, when any of them
     lacks either value, or when a side is constant in the window.
 
-    With series keys the frame runs in windows partitioned by the keys. Without
-    keys (one pooled series) the table is cut into chunks of ``chunk_rows``
+    Window sums are differences of running sums (``sum`` over a running frame
+    minus its value ``window`` rows earlier), so each row costs O(1) instead
+    of re-aggregating the frame; values are offset by the series' first value
+    to keep the running sums small. Constant windows are found exactly by
+    counting value changes, and completeness by counting complete rows.
+
+    With series keys the windows are partitioned by the keys. Without keys
+    (one pooled series) the table is cut into chunks of ``chunk_rows``
     consecutive rows, each carrying a copy of the ``window - 1`` rows before
-    it, so the frame never needs a single-partition window.
+    it, so no window ever holds the whole table in one partition.
     """
     names = list(names or predictors)
     if by:
-        framed = df
-        part = list(by)
+        framed, part = df, list(by)
     else:
-        framed = _chunk_with_halo(df, order_by, window - 1, chunk_rows)
-        part = ["_chunk"]
-    w = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(-(window - 1), 0)
+        framed, part = _chunk_with_halo(df, order_by, window - 1, chunk_rows), ["_chunk"]
+    w = Window.partitionBy(*part).orderBy(*order_by)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    n = float(window)
+
+    def windowed(expr: Column) -> Column:
+        total = F.coalesce(F.sum(expr).over(run), F.lit(0.0))
+        return total - F.coalesce(F.lag(total, window).over(w), F.lit(0.0))
+
+    xv = F.col(x).cast("double")
+    x0 = F.first(xv, ignorenulls=True).over(run)
+    rows_seen = F.row_number().over(w)
     cols = {}
     for i, p in enumerate(predictors):
-        xv, yv = F.col(x).cast("double"), F.col(p).cast("double")
-        full = (F.count(F.lit(1)).over(w) == window) & (F.regr_count(yv, xv).over(w) == window)
-        sxx = F.regr_sxx(yv, xv).over(w)
-        syy = F.regr_syy(yv, xv).over(w)
-        sxy = F.regr_sxy(yv, xv).over(w)
-        cols[f"_r{i}"] = F.when(full & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
+        yv = F.col(p).cast("double")
+        y0 = F.first(yv, ignorenulls=True).over(run)
+        complete = xv.isNotNull() & yv.isNotNull()
+        cx = F.when(complete, xv - x0)
+        cy = F.when(complete, yv - y0)
+        cnt = windowed(complete.cast("double"))
+        sx, sy = windowed(cx), windowed(cy)
+        sxx, syy, sxy = windowed(cx * cx), windowed(cy * cy), windowed(cx * cy)
+        # A change between consecutive rows; window - 1 transitions lie inside a window.
+        steps_x = F.coalesce(F.sum((xv != F.lag(xv).over(w)).cast("double")).over(run), F.lit(0.0))
+        steps_y = F.coalesce(F.sum((yv != F.lag(yv).over(w)).cast("double")).over(run), F.lit(0.0))
+        moved_x = steps_x - F.coalesce(F.lag(steps_x, window - 1).over(w), F.lit(0.0))
+        moved_y = steps_y - F.coalesce(F.lag(steps_y, window - 1).over(w), F.lit(0.0))
+        vx = sxx - sx * sx / n
+        vy = syy - sy * sy / n
+        ok = (rows_seen >= window) & (cnt == n) & (moved_x > 0) & (moved_y > 0) & (vx > 0) & (vy > 0)
+        cols[f"_r{i}"] = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
+                                                                  (sxy - sx * sy / n) / F.sqrt(vx * vy))))
     out = framed.withColumns(cols)
     if not by:
         out = out.where(~F.col("_halo"))
-    stacked = F.inline(F.array(*[F.struct(F.lit(n).alias("predictor"), F.col(f"_r{i}").alias("r"))
-                                 for i, n in enumerate(names)]))
+    stacked = F.inline(F.array(*[F.struct(F.lit(nm).alias("predictor"), F.col(f"_r{i}").alias("r"))
+                                 for i, nm in enumerate(names)]))
     return out.select(*by, *order_by, stacked)
 
 

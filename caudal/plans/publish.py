@@ -110,7 +110,7 @@ def build_result_tables(spark: SparkSession, source_dir: str, base: str | None =
     climate_daily = daily_from_monthly(parse_climate_lines(read_feed(spark, source_dir, "climate_lines")))
     sites = snapshot_as_of(parse_site_records(read_feed(spark, source_dir, "site_responses")), as_of)
     directory = clean_directory(read_feed(spark, source_dir, "reservoir_listing"))
-    detail = build_detail(current, climate_daily, site_per_code(resolve_codes(sites, directory)))
+    detail = build_detail(current, climate_daily, site_per_code(resolve_codes(sites, directory).drop("normalized")))
     detail_path = overwrite(detail.withColumn("year", F.col("Anio")), results("detail"), ["year"])
     detail = read_back(spark, detail_path, DETAIL_COLUMNS)
     overwrite(scale_detail(detail).withColumn("year", F.col("Anio")), results("detail_scaled"), ["year"])

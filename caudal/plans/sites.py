@@ -10,8 +10,9 @@ to the reservoir listing only by normalised name, or else by code.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from caudal import schemas
@@ -81,30 +82,37 @@ def snapshot_as_of(sites: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> Da
     return sites.where(F.col("snapshot_date") == chosen)
 
 
-def resolve_codes(sites: DataFrame, directory: DataFrame) -> DataFrame:
+def code_lookup(directory: DataFrame) -> DataFrame:
+    """Keys a site label can match: normalised names (rank 0) and codes (rank 1).
+
+    One row per distinct (key, code, rank); the listing is a dimension, so
+    this table is small and is broadcast by the adaptive planner.
+    """
+    names = (directory.where(F.col("NombreEmbalse").isNotNull())
+             .select(normalize_key("NombreEmbalse").alias("_key"), "CodigoEmbalse", F.lit(0).alias("_rank")))
+    codes = (directory.where(F.col("CodigoEmbalse").isNotNull())
+             .select(F.col("CodigoEmbalse").alias("_key"), "CodigoEmbalse", F.lit(1).alias("_rank")))
+    return names.unionByName(codes).distinct()
+
+
+def resolve_codes(sites: DataFrame, directory: DataFrame, keys: Sequence[str] = ("elementId",)) -> DataFrame:
     """Resolve each site record's label to reservoir codes.
 
     A label matches directory rows whose normalised name equals its normalised
     form ('name'); failing that, directory codes equal to its normalised form
     ('code'); failing that it gives one row with a null code ('none'). Nulls
-    never match. The directory and the site table are dimensions; Spark's
-    adaptive planner broadcasts whichever side its measured size allows.
+    never match. One left join against the lookup table finds every
+    candidate; per record only the best-ranked candidates are kept.
     """
-    s = sites.select("elementId", "reservoir", "latitude", "longitude",
-                     normalize_key("reservoir").alias("_norm"))
-    by_name = (directory.where(F.col("NombreEmbalse").isNotNull())
-               .select(normalize_key("NombreEmbalse").alias("_norm"), "CodigoEmbalse").distinct())
-    codes = directory.select(F.col("CodigoEmbalse").alias("_norm")).distinct()
-    named = s.join(by_name, "_norm").select(
-        "elementId", "reservoir", "CodigoEmbalse", F.lit("name").alias("match"), "latitude", "longitude")
-    rest = s.join(named.select("elementId").distinct(), "elementId", "left_anti")
-    coded = rest.join(codes, "_norm").select(
-        "elementId", "reservoir", F.col("_norm").alias("CodigoEmbalse"), F.lit("code").alias("match"),
-        "latitude", "longitude")
-    none = rest.join(coded.select("elementId"), "elementId", "left_anti").select(
-        "elementId", "reservoir", F.lit(None).cast("string").alias("CodigoEmbalse"),
-        F.lit("none").alias("match"), "latitude", "longitude")
-    return named.unionByName(coded).unionByName(none)
+    keys = list(keys)
+    s = sites.withColumn("_key", normalize_key("reservoir"))
+    cand = s.join(code_lookup(directory), "_key", "left")
+    best = F.min("_rank").over(Window.partitionBy(*keys))
+    cand = cand.withColumn("_best", best).where(
+        F.col("_rank").eqNullSafe(F.col("_best")))
+    match = F.when(F.col("_rank") == 0, "name").when(F.col("_rank") == 1, "code").otherwise("none")
+    return cand.select(*keys, "reservoir", "CodigoEmbalse", match.alias("match"), "latitude", "longitude",
+                       F.col("_key").alias("normalized")).dropDuplicates([*keys, "CodigoEmbalse"])
 
 
 def site_per_code(resolved: DataFrame) -> DataFrame:
@@ -138,23 +146,18 @@ def resolve_site_codes(spark: SparkSession, source_dir: str,
     """Site records of the as-of snapshot resolved to reservoir codes."""
     sites = site_snapshot_as_of(spark, source_dir, as_of)
     directory = clean_directory(read_feed(spark, source_dir, "reservoir_listing"))
-    return resolve_codes(sites, directory)
+    return resolve_codes(sites, directory).drop("normalized")
 
 
 def unresolved_labels(sites: DataFrame, directory: DataFrame) -> DataFrame:
     """Per snapshot, the site records whose label resolves to no code.
 
-    Resolution per snapshot is the same rule as :func:`resolve_codes`; the
-    snapshot date simply joins the label in every key, so all snapshots are
-    resolved in one plan.
+    Every snapshot is resolved against the whole listing with the rule of
+    :func:`resolve_codes`, keyed by (snapshot_date, elementId), in one plan.
     """
-    s = sites.select("snapshot_date", "elementId", "reservoir",
-                     normalize_key("reservoir").alias("_norm"))
-    names = (directory.where(F.col("NombreEmbalse").isNotNull())
-             .select(normalize_key("NombreEmbalse").alias("_norm")).distinct())
-    codes = directory.select(F.col("CodigoEmbalse").alias("_norm")).distinct()
-    missing = s.join(names, "_norm", "left_anti").join(codes, "_norm", "left_anti")
-    return missing.select("snapshot_date", "elementId", "reservoir", F.col("_norm").alias("normalized"))
+    resolved = resolve_codes(sites, directory, keys=["snapshot_date", "elementId"])
+    return resolved.where(F.col("match") == "none").select("snapshot_date", "elementId", "reservoir",
+                                                          "normalized")
 
 
 def unresolved_site_labels(spark: SparkSession, source_dir: str) -> DataFrame:
