@@ -189,7 +189,8 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
         if hi == lo:
             return F.when(F.col(c).isNotNull(), F.lit(1))
         raw = F.floor((F.col(c) - F.lit(lo)) / F.lit(hi - lo) * F.lit(bins)).cast("int") + 1
-        return F.least(raw, F.lit(bins))
+        # least() skips nulls, so a null value must stay null explicitly.
+        return F.when(F.col(c).isNotNull(), F.least(raw, F.lit(bins)))
 
     binned = df.select(*[bin_of(c).alias(f"b{i}") for i, c in enumerate(cols)])
     pairs = []
