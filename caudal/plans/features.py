@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from caudal.functions import calendar_columns
 from caudal.operators.features import min_max_scale, one_hot
 from caudal.operators.fill import backward_fill, fill_gaps, forward_fill
+from caudal.operators.joins import broadcast_checked
 from caudal.plans.climate import daily_climate
 from caudal.plans.feeds import current_inflows, current_storage
 from caudal.plans.sites import resolve_site_codes, site_per_code
@@ -48,7 +49,10 @@ def build_detail(current: DataFrame, climate_daily: DataFrame, sites: DataFrame)
     at most one row per code (see ``site_per_code``); a code without a site
     keeps null coordinates.
     """
-    facts = current.join(climate_daily, "Fecha").join(sites, "CodigoEmbalse", "left")
+    # The daily index has one row per day of its span (a calendar bound) and
+    # the site table one row per reservoir code; both are broadcast so the
+    # storage fact is never shuffled for these joins.
+    facts = current.join(F.broadcast(climate_daily), "Fecha").join(broadcast_checked(sites), "CodigoEmbalse", "left")
     return facts.select("Fecha", "CodigoEmbalse", *STORAGE_MEASURES, "RegionHidrologica", "SST", "ANOM",
                         "latitude", "longitude", *calendar_columns("Fecha"))
 

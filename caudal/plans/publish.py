@@ -17,7 +17,7 @@ from caudal.plans.climate import daily_from_monthly, invalid_climate_lines, pars
 from caudal.plans.features import (DETAIL_COLUMNS, build_detail, build_regional,
                                    fill_inflow_series, region_flags, scale_detail, scale_regional)
 from caudal.plans.feeds import (DEFAULT_START, clean_directory, clean_inflows, clean_storage, current_inflows,
-                                current_storage, default_end, in_range, invalid_storage)
+                                current_storage, default_end, in_range)
 from caudal.plans.sites import (DEFAULT_AS_OF, invalid_responses, parse_site_records, resolve_codes,
                                 site_per_code, snapshot_as_of)
 from caudal.schemas import MARKET_DATASETS
@@ -104,7 +104,6 @@ def build_result_tables(spark: SparkSession, source_dir: str, base: str | None =
         return zone_path(base, "results", name)
 
     storage = read_feed(spark, source_dir, "storage_daily")
-    overwrite(invalid_storage(storage), zone_path(base, "quarantine", "storage"))
     current_path = overwrite(with_year(current_storage(storage)), zone_path(base, "current", "storage"), ["year"])
     current = read_back(spark, current_path).drop("year")
     climate_daily = daily_from_monthly(parse_climate_lines(read_feed(spark, source_dir, "climate_lines")))
@@ -126,3 +125,25 @@ def build_result_tables(spark: SparkSession, source_dir: str, base: str | None =
         out = out.unionByName(c)
     return out
 
+
+
+# Reference statements in DuckDB SQL over the landed tables, used by the tests.
+
+def _reference_sql() -> dict[str, str]:
+    from caudal.plans.features import DETAIL_FEATURES_SQL, REGIONAL_FEATURES_SQL
+    from caudal.plans.feeds import CLEAN_INFLOW_FEED_SQL, CLEAN_RESERVOIR_DIRECTORY_SQL, CLEAN_STORAGE_FEED_SQL
+    refresh = " UNION ALL ".join(
+        f"SELECT '{ds}' AS dataset_id, '{MARKET_DATASETS[ds][0]}' AS dataset_name, count(*) AS rows_written "
+        f"FROM ({q})" for ds, q in [("B0E933", CLEAN_STORAGE_FEED_SQL), ("A0CF2A", CLEAN_RESERVOIR_DIRECTORY_SQL),
+                                    ("BA1C55", CLEAN_INFLOW_FEED_SQL)])
+    tables = (f"WITH d AS ({DETAIL_FEATURES_SQL}), r AS ({REGIONAL_FEATURES_SQL}) "
+              "SELECT 'detail' AS table_name, count(*) AS rows FROM d "
+              "UNION ALL SELECT 'detail_scaled', count(*) FROM d "
+              "UNION ALL SELECT 'regional', count(*) FROM r "
+              "UNION ALL SELECT 'regional_scaled', count(*) FROM r")
+    return {"market_feeds_refresh": refresh, "build_result_tables": tables}
+
+
+_SQL = _reference_sql()
+MARKET_FEEDS_REFRESH_SQL = _SQL["market_feeds_refresh"]
+BUILD_RESULT_TABLES_SQL = _SQL["build_result_tables"]
