@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from caudal.operators.joins import broadcast_checked
 from caudal.workers import ship_package
 
 EPSILON = float(np.finfo(float).eps)
@@ -103,28 +104,53 @@ def split_scores(df: DataFrame, label: str, prediction: str, split_col: str, spl
     return out
 
 
-def roc_points(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_points(df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = 1024) -> DataFrame:
     """ROC points per group: an origin row (null threshold, 0, 0), then per distinct score s
     the rates of positives and negatives scoring at least s.
 
     Rows with a null score or label are dropped; groups without positives or
     without negatives give no rows. Scores are first reduced to one row per
-    distinct value with class counts (partial aggregation), and the running
-    totals run over that reduced table.
+    distinct value with class counts (partial aggregation). The running
+    totals are then taken in two levels, so no window holds a whole group:
+    approximate quantiles of the distinct scores cut each group into at most
+    ``buckets`` score ranges (monotone, so ties share a range); a small table
+    of per-range totals gives each range the counts of all higher ranges, and
+    a window over the range itself adds the counts at or above each score.
     """
+    by = list(by)
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
     lab = F.col(label).cast("boolean")
-    counts = rows.groupBy(*by, F.col(score).alias("threshold")).agg(
+    counts = rows.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(lab).alias("pos"), F.count_if(~lab).alias("neg"))
-    w = Window.partitionBy(*by).orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    wt = Window.partitionBy(*by)
-    cum = counts.select(*by, "threshold", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
-                        F.sum("pos").over(wt).alias("P"), F.sum("neg").over(wt).alias("N"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cut_agg = F.percentile_approx("threshold", probs, 10 * buckets).alias("_cuts")
+    if by:
+        cuts = broadcast_checked(counts.groupBy(*by).agg(cut_agg))
+        tagged = counts.join(cuts, by)
+        cut_col = F.col("_cuts")
+    else:
+        tagged = counts
+        cut_col = counts.agg(cut_agg).scalar()
+    tagged = tagged.withColumn("_bucket", F.size(F.filter(cut_col, lambda c: c <= F.col("threshold"))))
+    tagged = tagged.select(*by, "_bucket", "threshold", "pos", "neg")
+    per_bucket = tagged.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    higher = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(F.col("_bucket").desc())
+    above = higher.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by) if by else Window.partitionBy()
+    carry = per_bucket.select(*by, "_bucket",
+                              F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_cp"),
+                              F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_cn"),
+                              F.sum("_bp").over(whole).alias("P"), F.sum("_bn").over(whole).alias("N"))
+    within = Window.partitionBy(*by, "_bucket").orderBy(F.col("threshold").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    cum = (tagged.join(broadcast_checked(carry), [*by, "_bucket"])
+           .select(*by, "threshold", (F.col("_cp") + F.sum("pos").over(within)).alias("tp"),
+                   (F.col("_cn") + F.sum("neg").over(within)).alias("fp"), "P", "N"))
     cum = cum.where((F.col("P") > 0) & (F.col("N") > 0))
-    points = cum.select(*by, F.col("threshold").cast("double").alias("threshold"),
-                        (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))
-    origin = cum.select(*by).distinct().select(*by, F.lit(None).cast("double").alias("threshold"),
-                                               F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    points = cum.select(*by, "threshold", (F.col("fp") / F.col("N")).alias("fpr"),
+                        (F.col("tp") / F.col("P")).alias("tpr"))
+    origin = carry.where((F.col("P") > 0) & (F.col("N") > 0)).select(*by).distinct().select(
+        *by, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(points)
 
 

@@ -212,3 +212,22 @@ def test_roc_points(spark):
     assert [(r.g, r.threshold, r.fpr, r.tpr) for r in rows] == [
         ("m", None, 0.0, 0.0), ("m", 0.9, 0.0, 0.5), ("m", 0.8, 0.5, 1.0), ("m", 0.1, 1.0, 1.0)]
     assert F is not None
+
+
+def test_roc_points_bucketed_matches_brute_force(spark):
+    rng = np.random.default_rng(5)
+    scores = np.round(rng.random(400), 2)
+    labels = rng.random(400) < scores
+    groups = np.where(rng.random(400) < 0.8, "hot", "cold")
+    df = spark.createDataFrame([(str(g), float(s), bool(y)) for g, s, y in zip(groups, scores, labels)],
+                               "g string, s double, y boolean")
+    got = {(r.g, r.threshold): (r.fpr, r.tpr) for r in roc_points(df, "s", "y", ["g"], buckets=7).collect()}
+    for g in ("hot", "cold"):
+        sel = groups == g
+        pos, neg = labels[sel].sum(), (~labels[sel]).sum()
+        assert got[(g, None)] == (0.0, 0.0)
+        for t in np.unique(scores[sel]):
+            at = scores[sel] >= t
+            want = ((~labels[sel] & at).sum() / neg, (labels[sel] & at).sum() / pos)
+            assert got[(g, float(t))] == pytest.approx(want)
+        assert len([k for k in got if k[0] == g]) == len(np.unique(scores[sel])) + 1
