@@ -14,7 +14,6 @@ the full Python normalisation in an Arrow-batched UDF for such text.
 from __future__ import annotations
 
 import functools
-import sys
 import unicodedata
 
 import pandas as pd
@@ -44,13 +43,20 @@ def _translation_table() -> tuple[str, str, str]:
     points this table cannot express.
     """
     single_src, single_dst, deleted, multi = [], [], [], []
-    for cp in range(sys.maxunicode + 1):
+    # Canonical decompositions end at the CJK compatibility supplement (U+2FA1D).
+    for cp in range(0x30000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
+        if 0xAC00 <= cp <= 0xD7A3:
+            # Hangul syllables decompose algorithmically into two or three jamo.
+            multi.append(ch)
             continue
+        mapping = unicodedata.decomposition(ch)
+        if not mapping or mapping.startswith("<"):
+            # No canonical decomposition: NFD leaves the character as it is.
+            continue
+        decomposed = unicodedata.normalize("NFD", ch)
         stripped = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
         if stripped == ch:
             continue

@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from caudal.operators.joins import broadcast_checked
 from caudal.workers import ship_package
 
 EPSILON = float(np.finfo(float).eps)
@@ -116,6 +115,8 @@ def roc_points(df: DataFrame, score: str, label: str, by: Sequence[str] = (), bu
     ``buckets`` score ranges (monotone, so ties share a range); a small table
     of per-range totals gives each range the counts of all higher ranges, and
     a window over the range itself adds the counts at or above each score.
+    The cut and carry tables (groups x ranges rows) are derived from the
+    scores, so their joins are left to the adaptive planner's measured sizes.
     """
     by = list(by)
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
@@ -125,7 +126,7 @@ def roc_points(df: DataFrame, score: str, label: str, by: Sequence[str] = (), bu
     probs = [i / buckets for i in range(1, buckets)]
     cut_agg = F.percentile_approx("threshold", probs, 10 * buckets).alias("_cuts")
     if by:
-        cuts = broadcast_checked(counts.groupBy(*by).agg(cut_agg))
+        cuts = counts.groupBy(*by).agg(cut_agg)
         tagged = counts.join(cuts, by)
         cut_col = F.col("_cuts")
     else:
@@ -143,7 +144,7 @@ def roc_points(df: DataFrame, score: str, label: str, by: Sequence[str] = (), bu
                               F.sum("_bp").over(whole).alias("P"), F.sum("_bn").over(whole).alias("N"))
     within = Window.partitionBy(*by, "_bucket").orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
-    cum = (tagged.join(broadcast_checked(carry), [*by, "_bucket"])
+    cum = (tagged.join(carry, [*by, "_bucket"])
            .select(*by, "threshold", (F.col("_cp") + F.sum("pos").over(within)).alias("tp"),
                    (F.col("_cn") + F.sum("neg").over(within)).alias("fp"), "P", "N"))
     cum = cum.where((F.col("P") > 0) & (F.col("N") > 0))

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caudal.operators.features import min_max_bounds
-from caudal.operators.joins import broadcast_checked
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10000
@@ -145,9 +144,12 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by:
         F.col("value").isNotNull())
     # One fence row per group and column. Without groups the table has one
     # row per column and is broadcast outright (a shuffle on the column name
-    # would put each column's observations on a single task); with groups it
-    # is broadcast when its size check passes.
-    fences = F.broadcast(fences) if not by else broadcast_checked(fences)
+    # would put each column's observations on a single task). With groups it
+    # is derived from the observations themselves, so a separate size check
+    # would compute them twice; the adaptive planner broadcasts it from its
+    # measured size, or else splits skewed partitions of the join.
+    if not by:
+        fences = F.broadcast(fences)
     joined = long.join(fences, [*by, "column"])
     out = joined.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
     cols_out = [*id_cols, "column", "value"] + (["lower", "upper"] if with_fences else [])
@@ -166,9 +168,10 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], approx: bool = False)
     q = q.withColumns({"_lo": lo, "_hi": hi})
     v = F.col(col)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    # One fence row per group: broadcast behind a size check, so a hot group
-    # is not shuffled onto one task.
-    fences = broadcast_checked(q.select(*by, "_lo", "_hi"))
+    # One fence row per group, derived from the observations: the adaptive
+    # planner broadcasts it from its measured size (or splits a hot group's
+    # partition), so the observations are not computed twice for a count.
+    fences = q.select(*by, "_lo", "_hi")
     stats = rows.select(*by, v.alias(col)).join(fences, list(by)).groupBy(*by).agg(
         F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
         F.count_if(~inside).alias("outliers"))

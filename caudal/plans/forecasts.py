@@ -71,7 +71,12 @@ def forecast_accuracy_by_horizon(spark: SparkSession, source_dir: str) -> DataFr
     metrics = regression_metrics(errors, "actual_volume", "predicted_volume", ["model_name", "horizon_days"])
     scaled = mase(errors, "actual_volume", "predicted_volume", ["Fecha", "forecast_id"],
                   ["model_name", "horizon_days", "CodigoEmbalse"])
-    mean_mase = scaled.groupBy("model_name", "horizon_days").agg(F.bround(F.avg("mase"), 5).alias("mean_mase"))
+    # The reservoir values are already rounded to 5 places, so their mean often
+    # ends exactly on a half; a decimal mean makes the half-even rounding exact
+    # instead of depending on the order of a floating-point sum.
+    exact_mean = F.avg(F.col("mase").cast("decimal(38,5)"))
+    mean_mase = scaled.groupBy("model_name", "horizon_days").agg(
+        F.bround(exact_mean, 5).cast("double").alias("mean_mase"))
     w = Window.partitionBy("horizon_days").orderBy("mae", "model_name")
     joined = metrics.join(mean_mase, ["model_name", "horizon_days"], "left")
     return joined.select("model_name", "horizon_days", "n", "mae", "rmse", "r2", "mean_mase",
