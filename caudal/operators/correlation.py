@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
+from caudal.operators.joins import spread_for_compute
 from caudal.workers import ship_package
 
 
@@ -218,7 +219,7 @@ def cross_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_by
         return out[keys + ["predictor", "lag", "ccf"]]
 
     ship_package(df.sparkSession)
-    out = long.groupBy(*by, "predictor").applyInPandas(per_series, schema)
+    out = spread_for_compute(long, [*by, "predictor"]).groupBy(*by, "predictor").applyInPandas(per_series, schema)
     return out.withColumn("ccf", F.nanvl("ccf", F.lit(None).cast("double")))
 
 

@@ -21,3 +21,16 @@ def broadcast_checked(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     dim = dim.cache()
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
+
+
+def spread_for_compute(df: DataFrame, keys, factor: int = 2) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into ``factor`` x the cluster's cores.
+
+    For a CPU-heavy step on a small input (distinct values against a density
+    grid, per-series solves), adaptive coalescing would pack the input into a
+    few partitions by size and leave cores idle. An explicit partition count
+    is kept, and a following aggregate or grouped map on the same keys reuses
+    this partitioning instead of shuffling again.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism * factor)
+    return df.repartition(n, *keys)

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caudal.operators.features import min_max_bounds
+from caudal.operators.joins import spread_for_compute
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10000
@@ -211,15 +212,23 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
             .groupBy("column_x", "column_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("count")))
 
 
+# Beyond 39 bandwidths exp(-z^2 / 2) underflows to exactly 0.0 in double precision.
+_KERNEL_REACH = 39.0
+
+
 def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density of each column on a grid of ``points`` points.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, ``s`` the sample deviation);
     the grid runs from ``min - 3h`` to ``max + 3h``. Columns with fewer than
-    two values or no spread give no rows. The per-column grid (a few hundred
-    points) is derived from a one-row aggregate and joined to the values by
-    column name, so each value meets only its own column's grid and the sum
-    runs as a partial aggregate.
+    two values or no spread give no rows.
+
+    Each distinct value (weighted by its count) visits only the grid points
+    within 39 bandwidths, the range where the Gaussian term is not exactly
+    zero in double precision, so the result equals the full sum while the work
+    per value shrinks as the bandwidth narrows with n. Per-column grid
+    parameters come from one small aggregate joined by column name (broadcast:
+    one row per column).
     """
     stats = df.agg(*[F.struct(F.count(c).alias("n"), F.stddev_samp(c).alias("s"),
                               F.min(c).cast("double").alias("lo"), F.max(c).cast("double").alias("hi")
@@ -227,25 +236,35 @@ def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> Dat
     stats = stats.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"c{i}.n").alias("n"), F.col(f"c{i}.s").alias("s"),
                  F.col(f"c{i}.lo").alias("lo"), F.col(f"c{i}.hi").alias("hi")) for i, c in enumerate(cols)])))
-    stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
-        "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    grid = stats.select("column", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-                        "lo", "hi").withColumn(
-        "x", F.col("lo") - 3 * F.col("h") + F.col("point") * ((F.col("hi") - F.col("lo")) + 6 * F.col("h"))
-        / F.lit(points - 1))
+    h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    grid = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).select(
+        "column", "n", h.alias("h"), (F.col("lo") - 3 * h).alias("x0"),
+        (((F.col("hi") - F.col("lo")) + 6 * h) / F.lit(points - 1)).alias("dx"))
     values = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols])).alias("p")
     ).select("p.column", "p.v").where(F.col("v").isNotNull())
     # Values per (column, distinct value) first: repeated values are weighted, not repeated.
-    weighted = values.groupBy("column", "v").agg(F.count(F.lit(1)).alias("w"))
-    z = (F.col("x") - F.col("v")) / F.col("h")
+    weighted = spread_for_compute(values, ["column", "v"]).groupBy("column", "v").agg(
+        F.count(F.lit(1)).alias("w"))
+    near = weighted.join(F.broadcast(grid), "column")
+    first = F.greatest(F.lit(0), F.ceil((F.col("v") - _KERNEL_REACH * F.col("h") - F.col("x0")) / F.col("dx")))
+    last = F.least(F.lit(points - 1), F.floor((F.col("v") + _KERNEL_REACH * F.col("h") - F.col("x0")) / F.col("dx")))
+    near = near.where(first <= last).select(
+        "column", "n", "h", "x0", "dx", "w", "v",
+        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))
+    x = F.col("x0") + F.col("point") * F.col("dx")
+    z = (x - F.col("v")) / F.col("h")
     phi = F.exp(-0.5 * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)
-    # The grid has len(cols) * points rows, a bound fixed by the call, so it is
-    # broadcast; the distinct values stay partitioned as they are.
-    dens = weighted.join(F.broadcast(grid), "column").groupBy("column", "point", "x", "n", "h").agg(
-        F.sum(F.col("w") * phi).alias("_s"))
-    return dens.select("column", F.col("point").cast("int").alias("point"), "x",
-                       (F.col("_s") / (F.col("n") * F.col("h"))).alias("density"))
+    dens = near.groupBy("column", "point").agg(
+        F.sum(F.col("w") * phi).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"),
+        F.first("x0").alias("x0"), F.first("dx").alias("dx"))
+    # Grid points no value reaches have density exactly 0; they are listed too.
+    full = grid.select("column", "n", "h", "x0", "dx",
+                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    out = full.join(dens.select("column", "point", "_s"), ["column", "point"], "left")
+    return out.select("column", F.col("point").cast("int").alias("point"),
+                      (F.col("x0") + F.col("point") * F.col("dx")).alias("x"),
+                      (F.coalesce(F.col("_s"), F.lit(0.0)) / (F.col("n") * F.col("h"))).alias("density"))
 
 
 def downsample_monthly(df: DataFrame, date_col: str, aggs: dict, by: Sequence[str] = (),
