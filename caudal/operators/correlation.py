@@ -73,18 +73,20 @@ def tidy_correlations(matrix: DataFrame) -> DataFrame:
 
 def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_by: Sequence[str],
                         by: Sequence[str] = (), window: int = 30, names: Sequence[str] | None = None,
-                        chunk_rows: int = 100_000) -> DataFrame:
+                        chunk_rows: int = 100_000, method: str = "auto") -> DataFrame:
     """Trailing ``window``-row Pearson r of ``x`` with each predictor, per series.
 
     One row per input row and predictor: ``(*by, *order_by, predictor, r)``.
     r is null when the window has fewer than ``window`` rows, when any of them
     lacks either value, or when a side is constant in the window.
 
-    Window sums are differences of running sums (``sum`` over a running frame
-    minus its value ``window`` rows earlier), so each row costs O(1) instead
-    of re-aggregating the frame; values are offset by the series' first value
-    to keep the running sums small. Constant windows are found exactly by
-    counting value changes, and completeness by counting complete rows.
+    ``method='exact'`` evaluates Spark's stable ``regr_*`` aggregates over a
+    sliding frame (cost proportional to rows x window, accurate to rounding).
+    ``method='running'`` takes window sums as differences of running sums
+    (cost independent of the window, values offset by the series' first value;
+    accuracy about 1e-8 in nearly constant windows), with constancy detected
+    exactly by counting value changes. ``'auto'`` uses the exact frame up to
+    64 rows and running sums beyond.
 
     With series keys the windows are partitioned by the keys. Without keys
     (one pooled series) the table is cut into chunks of ``chunk_rows``
@@ -92,11 +94,34 @@ def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_
     it, so no window ever holds the whole table in one partition.
     """
     names = list(names or predictors)
+    if method == "auto":
+        method = "exact" if window <= 64 else "running"
     if by:
         framed, part = df, list(by)
     else:
         framed, part = _chunk_with_halo(df, order_by, window - 1, chunk_rows), ["_chunk"]
     w = Window.partitionBy(*part).orderBy(*order_by)
+    builder = _exact_r if method == "exact" else _running_r
+    xv = F.col(x).cast("double")
+    cols = {f"_r{i}": builder(xv, F.col(p).cast("double"), w, window) for i, p in enumerate(predictors)}
+    out = framed.withColumns(cols)
+    if not by:
+        out = out.where(~F.col("_halo"))
+    stacked = F.inline(F.array(*[F.struct(F.lit(nm).alias("predictor"), F.col(f"_r{i}").alias("r"))
+                                 for i, nm in enumerate(names)]))
+    return out.select(*by, *order_by, stacked)
+
+
+def _exact_r(xv: Column, yv: Column, w, window: int) -> Column:
+    frame = w.rowsBetween(-(window - 1), 0)
+    full = (F.count(F.lit(1)).over(frame) == window) & (F.regr_count(yv, xv).over(frame) == window)
+    sxx = F.regr_sxx(yv, xv).over(frame)
+    syy = F.regr_syy(yv, xv).over(frame)
+    sxy = F.regr_sxy(yv, xv).over(frame)
+    return F.when(full & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
+
+
+def _running_r(xv: Column, yv: Column, w, window: int) -> Column:
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     n = float(window)
 
@@ -104,35 +129,23 @@ def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_
         total = F.coalesce(F.sum(expr).over(run), F.lit(0.0))
         return total - F.coalesce(F.lag(total, window).over(w), F.lit(0.0))
 
-    xv = F.col(x).cast("double")
     x0 = F.first(xv, ignorenulls=True).over(run)
-    rows_seen = F.row_number().over(w)
-    cols = {}
-    for i, p in enumerate(predictors):
-        yv = F.col(p).cast("double")
-        y0 = F.first(yv, ignorenulls=True).over(run)
-        complete = xv.isNotNull() & yv.isNotNull()
-        cx = F.when(complete, xv - x0)
-        cy = F.when(complete, yv - y0)
-        cnt = windowed(complete.cast("double"))
-        sx, sy = windowed(cx), windowed(cy)
-        sxx, syy, sxy = windowed(cx * cx), windowed(cy * cy), windowed(cx * cy)
-        # A change between consecutive rows; window - 1 transitions lie inside a window.
-        steps_x = F.coalesce(F.sum((xv != F.lag(xv).over(w)).cast("double")).over(run), F.lit(0.0))
-        steps_y = F.coalesce(F.sum((yv != F.lag(yv).over(w)).cast("double")).over(run), F.lit(0.0))
-        moved_x = steps_x - F.coalesce(F.lag(steps_x, window - 1).over(w), F.lit(0.0))
-        moved_y = steps_y - F.coalesce(F.lag(steps_y, window - 1).over(w), F.lit(0.0))
-        vx = sxx - sx * sx / n
-        vy = syy - sy * sy / n
-        ok = (rows_seen >= window) & (cnt == n) & (moved_x > 0) & (moved_y > 0) & (vx > 0) & (vy > 0)
-        cols[f"_r{i}"] = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
-                                                                  (sxy - sx * sy / n) / F.sqrt(vx * vy))))
-    out = framed.withColumns(cols)
-    if not by:
-        out = out.where(~F.col("_halo"))
-    stacked = F.inline(F.array(*[F.struct(F.lit(nm).alias("predictor"), F.col(f"_r{i}").alias("r"))
-                                 for i, nm in enumerate(names)]))
-    return out.select(*by, *order_by, stacked)
+    y0 = F.first(yv, ignorenulls=True).over(run)
+    complete = xv.isNotNull() & yv.isNotNull()
+    cx = F.when(complete, xv - x0)
+    cy = F.when(complete, yv - y0)
+    cnt = windowed(complete.cast("double"))
+    sx, sy = windowed(cx), windowed(cy)
+    sxx, syy, sxy = windowed(cx * cx), windowed(cy * cy), windowed(cx * cy)
+    # A change between consecutive rows; window - 1 transitions lie inside a window.
+    steps_x = F.coalesce(F.sum((xv != F.lag(xv).over(w)).cast("double")).over(run), F.lit(0.0))
+    steps_y = F.coalesce(F.sum((yv != F.lag(yv).over(w)).cast("double")).over(run), F.lit(0.0))
+    moved_x = steps_x - F.coalesce(F.lag(steps_x, window - 1).over(w), F.lit(0.0))
+    moved_y = steps_y - F.coalesce(F.lag(steps_y, window - 1).over(w), F.lit(0.0))
+    vx = sxx - sx * sx / n
+    vy = syy - sy * sy / n
+    ok = (F.row_number().over(w) >= window) & (cnt == n) & (moved_x > 0) & (moved_y > 0) & (vx > 0) & (vy > 0)
+    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), (sxy - sx * sy / n) / F.sqrt(vx * vy))))
 
 
 def sequence_positions(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (),

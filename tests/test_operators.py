@@ -231,3 +231,20 @@ def test_roc_points_bucketed_matches_brute_force(spark):
             want = ((~labels[sel] & at).sum() / neg, (labels[sel] & at).sum() / pos)
             assert got[(g, float(t))] == pytest.approx(want)
         assert len([k for k in got if k[0] == g]) == len(np.unique(scores[sel])) + 1
+
+
+def test_rolling_correlation_methods_agree(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=300).round(2)
+    y = np.repeat(rng.normal(size=10), 30)
+    x[50] = np.nan
+    rows = [(None if np.isnan(a) else float(a), float(b)) for a, b in zip(x, y)]
+    df = _series(spark, ["x", "y"], rows)
+    exact = {r.t: r.r for r in rolling_correlation(df, "x", ["y"], ["t"], ["k"], window=30, method="exact").collect()}
+    running = {r.t: r.r for r in rolling_correlation(df, "x", ["y"], ["t"], ["k"], window=30,
+                                                     method="running").collect()}
+    assert exact.keys() == running.keys()
+    for t, r in exact.items():
+        assert (r is None) == (running[t] is None)
+        if r is not None:
+            assert running[t] == pytest.approx(r, abs=1e-7)
