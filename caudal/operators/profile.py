@@ -4,10 +4,11 @@ Statistics of many columns are computed in one aggregate over the wide table
 (one scan, partial aggregation before the shuffle) and turned into long rows
 with ``inline``, instead of one pass per column.
 
-Exact quantiles use Spark's ``percentile``, which interpolates at position
-``(n - 1) q`` of the sorted values and buffers the distinct values of each
-group. The ``approx=True`` variants use ``percentile_approx`` (a bounded
-summary with rank error at most ``n / accuracy``) for very large groups.
+Exact quantiles interpolate at position ``(n - 1) q`` of the sorted values
+(:func:`caudal.operators.quantiles.group_quantiles`: Spark's ``percentile``
+while groups are bounded, distributed refinement beyond). The ``approx=True``
+variants use ``percentile_approx`` (a bounded summary with rank error at most
+``n / accuracy``) in one pass.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caudal.operators.features import min_max_bounds
 from caudal.operators.joins import spread_for_compute
+from caudal.operators.quantiles import group_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10000
@@ -29,30 +31,47 @@ def _quantiles(col: Column, approx: bool, accuracy: int = APPROX_ACCURACY) -> Co
     return F.percentile(col, F.array(*[F.lit(q) for q in QUARTILES]))
 
 
+def _long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, column, value)``: one row per input row and column, nulls dropped."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                for c in cols])).alias("p")
+    return (df.select(*keep, pairs).select(*keep, "p.column", "p.value").where(F.col("value").isNotNull()))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
                      label: str | None = None) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75 and max of each column's non-null values.
 
     One row per column (with ``dataset`` = ``label`` when given). Everything
     but ``count`` is null for an all-null column; ``std`` needs two values.
+    Moments and extremes come from one aggregate over the wide table; exact
+    quartiles from :func:`group_quantiles` over the long (column, value) form,
+    approximate ones from the same aggregate.
     """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), _quantiles(x, approx).alias(f"q{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if approx:
+            aggs.append(_quantiles(x, True).alias(f"q{i}"))
     wide = df.agg(*aggs)
     rows = []
     for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
+        q = F.col(f"q{i}") if approx else F.lit(None).cast("array<double>")
         fields = [F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                  F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-                  F.get(q, 0).alias("p25"), F.get(q, 1).alias("p50"), F.get(q, 2).alias("p75"),
+                  F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), q.alias("q"),
                   F.col(f"hi{i}").alias("max")]
-        if label is not None:
-            fields = [F.lit(label).alias("dataset")] + fields
         rows.append(F.struct(*fields))
-    return wide.select(F.inline(F.array(*rows)))
+    out = wide.select(F.inline(F.array(*rows)))
+    if not approx:
+        exact = group_quantiles(_long(df, cols), ["column"], "value", QUARTILES).select(
+            "column", F.col("q").alias("_q"))
+        out = out.drop("q").join(F.broadcast(exact), "column", "left").withColumnRenamed("_q", "q")
+    out = out.select(*([F.lit(label).alias("dataset")] if label is not None else []), "column", "count", "mean",
+                     "std", "min", F.get("q", 0).alias("p25"), F.get("q", 1).alias("p50"),
+                     F.get("q", 2).alias("p75"), "max")
+    return out
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], label: str | None = None) -> DataFrame:
@@ -117,15 +136,14 @@ def _fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
 def quartile_fences(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
                     approx: bool = False) -> DataFrame:
     """Per group and column: q1, median, q3, lower and upper fences (1.5 IQR)."""
-    aggs = [_quantiles(F.col(c).cast("double"), approx).alias(f"q{i}") for i, c in enumerate(cols)]
-    wide = df.groupBy(*by).agg(*aggs)
-    rows = []
-    for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
-        lo, hi = _fences(F.get(q, 0), F.get(q, 2))
-        rows.append(F.struct(F.lit(c).alias("column"), F.get(q, 0).alias("q1"), F.get(q, 1).alias("median"),
-                             F.get(q, 2).alias("q3"), lo.alias("lower"), hi.alias("upper")))
-    return wide.select(*by, F.inline(F.array(*rows)))
+    long = _long(df, cols, [c for c in by])
+    if approx:
+        q = long.groupBy(*by, "column").agg(_quantiles(F.col("value"), True).alias("q"))
+    else:
+        q = group_quantiles(long, [*by, "column"], "value", QUARTILES)
+    lo, hi = _fences(F.get("q", 0), F.get("q", 2))
+    return q.select(*by, "column", F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"),
+                    F.get("q", 2).alias("q3"), lo.alias("lower"), hi.alias("upper"))
 
 
 def iqr_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by: Sequence[str] = (),
@@ -162,8 +180,10 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], approx: bool = False)
     rows = df.where(F.col(col).isNotNull())
     for b in by:
         rows = rows.where(F.col(b).isNotNull())
-    q = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                              _quantiles(F.col(col).cast("double"), approx).alias("q"))
+    if approx:
+        q = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quantiles(F.col(col).cast("double"), True).alias("q"))
+    else:
+        q = group_quantiles(rows, by, col, QUARTILES)
     q = q.select(*by, "n", F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"), F.get("q", 2).alias("q3"))
     lo, hi = _fences(F.col("q1"), F.col("q3"))
     q = q.withColumns({"_lo": lo, "_hi": hi})
