@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caudal.operators.features import min_max_bounds
@@ -133,10 +134,7 @@ def _fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
     return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
 
 
-def quartile_fences(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
-                    approx: bool = False) -> DataFrame:
-    """Per group and column: q1, median, q3, lower and upper fences (1.5 IQR)."""
-    long = _long(df, cols, [c for c in by])
+def _fences_from_long(long: DataFrame, by: Sequence[str], approx: bool) -> DataFrame:
     if approx:
         q = long.groupBy(*by, "column").agg(_quantiles(F.col("value"), True).alias("q"))
     else:
@@ -146,6 +144,12 @@ def quartile_fences(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
                     F.get("q", 2).alias("q3"), lo.alias("lower"), hi.alias("upper"))
 
 
+def quartile_fences(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
+                    approx: bool = False) -> DataFrame:
+    """Per group and column: q1, median, q3, lower and upper fences (1.5 IQR)."""
+    return _fences_from_long(_long(df, cols, list(by)), by, approx)
+
+
 def iqr_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by: Sequence[str] = (),
                  approx: bool = False, with_fences: bool = False) -> DataFrame:
     """Rows strictly outside their column's interquartile fences, once per offending column.
@@ -156,11 +160,12 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by:
     keys and the column name, so the long observation table is never compared
     with more than its own group's fences.
     """
-    fences = quartile_fences(df, cols, by, approx).select(*by, "column", "lower", "upper")
-    long = df.select(*id_cols, *[c for c in by if c not in id_cols], F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("p"))
-    long = long.select(*id_cols, *[c for c in by if c not in id_cols], "p.column", "p.value").where(
-        F.col("value").isNotNull())
+    long = _long(df, cols, [*id_cols, *[c for c in by if c not in id_cols]])
+    if not approx:
+        # The observations feed the group count, the quantiles and the fence
+        # join; persisting them once avoids recomputing their plan per pass.
+        long = long.persist(StorageLevel.MEMORY_AND_DISK)
+    fences = _fences_from_long(long, by, approx).select(*by, "column", "lower", "upper")
     # One fence row per group and column. Without groups the table has one
     # row per column and is broadcast outright (a shuffle on the column name
     # would put each column's observations on a single task). With groups it
@@ -180,6 +185,11 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], approx: bool = False)
     rows = df.where(F.col(col).isNotNull())
     for b in by:
         rows = rows.where(F.col(b).isNotNull())
+    rows = rows.select(*by, F.col(col).cast("double").alias(col))
+    if not approx:
+        # The observations feed the group count, the quantiles and the whisker
+        # pass; persisting them once avoids recomputing their plan per pass.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     if approx:
         q = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quantiles(F.col(col).cast("double"), True).alias("q"))
     else:
