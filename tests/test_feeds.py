@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from caudal.plans import climate, feeds
 from tests.compare import assert_same_rows
@@ -85,4 +84,3 @@ def test_daily_climate_repeats_missing_month(spark):
     daily = climate.daily_from_monthly(monthly).collect()
     assert len(daily) == 61
     assert sum(1 for r in daily if r.SST is None) == 29
-    assert F is not None

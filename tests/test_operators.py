@@ -8,7 +8,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from caudal.operators.correlation import correlation_matrix, cross_correlation, peak_lag, rolling_correlation
 from caudal.operators.decompose import decompose
@@ -211,7 +210,6 @@ def test_roc_points(spark):
     rows = sorted(roc_points(df, "s", "y", ["g"]).collect(), key=lambda r: (r.threshold is not None, -(r.threshold or 0)))
     assert [(r.g, r.threshold, r.fpr, r.tpr) for r in rows] == [
         ("m", None, 0.0, 0.0), ("m", 0.9, 0.0, 0.5), ("m", 0.8, 0.5, 1.0), ("m", 0.1, 1.0, 1.0)]
-    assert F is not None
 
 
 def test_roc_points_bucketed_matches_brute_force(spark):
