@@ -255,3 +255,15 @@ def read_forecast_pairs(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame([], PAIR_SCHEMA).drop("_marker")
     latest = _latest_version(_read_log(spark, path, PAIR_SCHEMA), ["CodigoEmbalse", "Fecha"])
     return latest.select(*ERROR_COLUMNS)
+
+
+def compact_log(spark: SparkSession, table: str, out: str, kind: str = "storage") -> str:
+    """Write the current rows of a merge log to ``out`` as one batch, for readers to switch to.
+
+    The reduced table is a valid log on its own (a single batch), so reading
+    ``out`` gives the same current table with one reduce over one row per key
+    instead of over every logged batch. The input log is left untouched.
+    """
+    read = read_current_storage if kind == "storage" else read_current_inflows
+    read(spark, table).write.mode("overwrite").parquet(f"{out}/batch=0")
+    return out

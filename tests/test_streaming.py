@@ -41,3 +41,16 @@ def test_stream_equals_batch_after_restart(spark, scratch):
     assert got.where("CodigoEmbalse = 'E1' and Fecha = date'2024-01-01'").first().VolumenUtilDiarioEnergia == 11.0
     quarantined = spark.read.parquet(os.path.join(base, "quarantine", "storage_stream"))
     assert sorted(r.reason for r in quarantined.collect()) == ["nan_measure", "published_before_day"]
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    df = spark.createDataFrame(_rows(), schemas.STORAGE_DAILY)
+    landing = os.path.join(scratch, "landing")
+    base = os.path.join(scratch, "zones")
+    df.write.mode("append").parquet(landing)
+    ingest.storage_stream(spark, landing, base, max_files_per_trigger=1)
+    log = os.path.join(base, "current", "storage_log")
+    compacted = ingest.compact_log(spark, log, os.path.join(scratch, "compacted"))
+    before = ingest.read_current_storage(spark, log)
+    after = ingest.read_current_storage(spark, compacted)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
