@@ -1,9 +1,9 @@
 """Model evaluation: error metrics, scaled error, ROC points and penalised least squares.
 
 Metrics are grouped aggregates, so scoring many models and horizons is one
-shuffle. Ridge fits for a list of penalties share one covariance aggregate:
-the k x k solves run on that aggregated row, and predictions are a plain
-projection with the coefficients as an in-plan scalar subquery.
+shuffle. Ridge fits for a list of penalties share one triangular factor of
+the training rows (tall-skinny QR); the small solves run on that factor, and
+predictions join the broadcast coefficient rows on the penalty value.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from caudal.operators.tsqr import triangular_factor
 from caudal.workers import ship_package
 
 EPSILON = float(np.finfo(float).eps)
@@ -159,41 +160,40 @@ def ridge_coefficients(df: DataFrame, features: Sequence[str], label: str,
                        penalties: Sequence[float]) -> DataFrame:
     """Intercept and coefficients minimising ``sum (y - b - x w)^2 + penalty * |w|^2``.
 
-    The intercept is not penalised, so the fit centres features and label:
-    one Spark aggregate gives the means and covariances of the complete rows,
-    and each penalty is a k x k solve on that row. Penalty 0 is ordinary least
-    squares (a pseudo-inverse handles rank deficiency). Returns one row per
+    The triangular factor R of the complete rows of ``[1, features, label]``
+    (a tall-skinny QR over the partitions) turns the objective into a small
+    least-squares problem: ``|t - M c|^2 + penalty |w|^2`` with ``M`` and ``t``
+    the columns of R, solved for each penalty on R stacked with
+    ``sqrt(penalty)`` rows for the coefficients (the intercept is not
+    penalised). Penalty 0 is ordinary least squares. Returns one row per
     penalty: ``value, intercept, coef`` (an array in feature order).
     """
     k = len(features)
-    cols = [*features, label]
-    rows = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).dropna()
-    cells = []
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            cells.append(F.covar_pop(f"c{i}", f"c{j}"))
-    wide = rows.agg(F.count(F.lit(1)).alias("n"), F.array(*[F.avg(f"c{i}") for i in range(k + 1)]).alias("mean"),
-                    F.array(*cells).alias("cov"))
+    factor = triangular_factor(df, [*features, label], intercept=True)
     pens = list(penalties)
+    size = k + 2
 
     def solve(batches):
         for pdf in batches:
-            for n, mean, cov in zip(pdf["n"], pdf["mean"], pdf["cov"]):
-                s = np.empty((k + 1, k + 1))
-                it = iter(np.asarray(cov, dtype=float))
-                for i in range(k + 1):
-                    for j in range(i, k + 1):
-                        s[i, j] = s[j, i] = next(it)
-                xx, xy = s[:k, :k] * n, s[:k, k] * n
-                mean = np.asarray(mean, dtype=float)
+            for n_rows, flat in zip(pdf["n"], pdf["r"]):
+                r = np.asarray(flat, dtype=float).reshape(size, size)
+                m, t = r[:, :k + 1], r[:, k + 1]
+                # Unit-norm columns keep magnitudes out of the rank decision; the
+                # tolerance is the one a solve on the full table would use.
+                norms = np.linalg.norm(m, axis=0)
+                norms[norms == 0] = 1.0
+                rcond = np.finfo(float).eps * max(int(n_rows), k + 1)
                 out = []
                 for lam in pens:
-                    w = np.linalg.pinv(xx + lam * np.eye(k), rcond=1e-12) @ xy
-                    out.append((float(lam), float(mean[k] - mean[:k] @ w), [float(v) for v in w]))
+                    penalty = np.hstack([np.zeros((k, 1)), np.sqrt(lam) * np.eye(k)]) / norms
+                    a = np.vstack([m / norms, penalty])
+                    c, *_ = np.linalg.lstsq(a, np.concatenate([t, np.zeros(k)]), rcond=rcond)
+                    c = c / norms
+                    out.append((float(lam), float(c[0]), [float(v) for v in c[1:]]))
                 yield pd.DataFrame(out, columns=["value", "intercept", "coef"])
 
     ship_package(df.sparkSession)
-    return wide.mapInPandas(solve, "value double, intercept double, coef array<double>")
+    return factor.mapInPandas(solve, "value double, intercept double, coef array<double>")
 
 
 def predict_linear(df: DataFrame, features: Sequence[str], coefficients: DataFrame,
