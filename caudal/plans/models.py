@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caudal.operators.evaluation import predict_linear, ridge_coefficients, roc_points, split_scores
@@ -37,18 +36,21 @@ def complete_rows(df: DataFrame, cols) -> DataFrame:
 
 
 def fit_storage_regressor(regional: DataFrame, model_path: str | None = None):
-    """Fit ordinary least squares of usable volume on the regional features (train rows).
+    """Ordinary least squares (with intercept) of usable volume on the regional features,
+    fitted on the train rows from the table's triangular factor, so collinear features
+    (capacity and total volume) give the minimum-norm fit instead of a singular solve.
 
-    Returns (model, scored rows with ``prediction`` and ``split``).
+    Returns (coefficient table, scored rows with ``prediction`` and ``split``);
+    the one-row coefficient table is the persisted model.
     """
     rows = materialize(with_split(complete_rows(regional, [TARGET, *REGRESSION_FEATURES])))
-    assembler = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features")
-    data = assembler.transform(rows)
-    model = LinearRegression(featuresCol="features", labelCol=TARGET, solver="normal",
-                             regParam=0.0).fit(data.where(F.col("split") == "train"))
+    coef = ridge_coefficients(rows.where(F.col("split") == "train"), REGRESSION_FEATURES, TARGET, [0.0])
+    coef = coef.withColumn("features", F.array(*[F.lit(c) for c in REGRESSION_FEATURES]))
     if model_path:
-        model.write().overwrite().save(model_path)
-    return model, model.transform(data).drop("features")
+        coef.write.mode("overwrite").parquet(model_path)
+        coef = coef.sparkSession.read.parquet(model_path)
+    scored = predict_linear(rows, REGRESSION_FEATURES, coef.drop("features"), [0.0]).drop("value")
+    return coef, scored
 
 
 def storage_volume_regression(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,3 +76,15 @@ def test_snapshot_as_of_without_match(spark):
                                      "longitude double")
     assert sites.snapshot_as_of(df, "2023-12-31").count() == 0
     assert sites.snapshot_as_of(df, "2024-01-01").count() == 1
+
+
+def test_regression_equals_sweep_without_penalty(spark, sf_small):
+    from caudal.plans import models
+    reg = {r.split: (r.rows, r.r2, r.mase) for r in models.storage_volume_regression(spark, sf_small).collect()}
+    sweep = {r.split: (r.rows, r.r2, r.mase) for r in
+             models.regressor_parameter_sweep(spark, sf_small).where("value = 0").collect()}
+    assert reg.keys() == {"train", "test"} == sweep.keys()
+    for split in reg:
+        assert reg[split][0] == sweep[split][0]
+        assert reg[split][1] == pytest.approx(sweep[split][1], abs=2e-5)
+        assert reg[split][2] == pytest.approx(sweep[split][2], abs=2e-5)
