@@ -4,8 +4,8 @@ Granger tests, collinearity and outlier diagnostics.
 Every job reads the landed feeds, conforms them and runs one operator plan, so
 its work grows with the tables. Series analyses run per region or per
 reservoir: a hydrological question (does climate lead stored energy?) is asked
-of each series, never of interleaved rows, except in the pooled job that
-reproduces the original row-order analysis on purpose.
+of each series, never of interleaved rows, except in the pooled job, which
+deliberately reads the whole table in its stored row order.
 """
 
 from __future__ import annotations
@@ -190,9 +190,9 @@ def detail_rolling_correlation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def pooled_rolling_correlation_file_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trailing 30-row r over the whole regional table in stored order (date, then region),
-    regions interleaved, as the original analysis computed it; SST and ANOM each centred
-    on their table means first."""
+    """Trailing 30-row r over the whole regional table in its stored order (date, then
+    region), regions interleaved: a pooled view across regions. SST and ANOM are each
+    centred on their table means first (which does not change r)."""
     regional = mean_center(conformed_regional(spark, source_dir), CLIMATE, suffix="_centered")
     out = rolling_correlation(regional, VOLUME, ["SST_centered", "ANOM_centered"],
                               ["Fecha", "RegionHidrologica"], by=(), names=CLIMATE)

@@ -104,7 +104,7 @@ def scale_regional(regional: DataFrame) -> DataFrame:
 def reference_layout(regional_with_flags: DataFrame) -> DataFrame:
     """The keyless layout: the regional columns without Fecha and region, then the flags.
 
-    The year column keeps its original accented name.
+    The year column takes the feed's accented name, ``Año``.
     """
     cols = [c for c in regional_with_flags.columns if c not in ("Fecha", "RegionHidrologica")]
     return regional_with_flags.select(*[F.col(c).alias("Año") if c == "Anio" else F.col(c) for c in cols])
