@@ -133,7 +133,7 @@ def _reference_sql() -> dict[str, str]:
         "forecast_scaled_error": pairs + ", " + scaled + " SELECT * FROM s",
         "forecast_accuracy_by_horizon": pairs + ", " + metrics + ", " + scaled + (
             " SELECT m.model_name, m.horizon_days, m.n, m.mae, m.rmse, m.r2, "
-            "round_even(avg(s.mase), 5) AS mean_mase, CAST(row_number() OVER (PARTITION BY m.horizon_days "
+            "round_even(avg(CAST(s.mase AS DECIMAL(18, 5))), 5) AS mean_mase, CAST(row_number() OVER (PARTITION BY m.horizon_days "
             "ORDER BY m.mae, m.model_name) AS INTEGER) AS rank FROM m LEFT JOIN s ON m.model_name = s.model_name "
             "AND m.horizon_days = s.horizon_days GROUP BY m.model_name, m.horizon_days, m.n, m.mae, m.rmse, m.r2"),
         "spill_roc_points": pairs + ", " + roc,
