@@ -169,9 +169,9 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by:
     # One fence row per group and column. Without groups the table has one
     # row per column and is broadcast outright (a shuffle on the column name
     # would put each column's observations on a single task). With groups it
-    # is derived from the observations themselves, so a separate size check
-    # would compute them twice; the adaptive planner broadcasts it from its
-    # measured size, or else splits skewed partitions of the join.
+    # is derived from the observations themselves; the adaptive planner
+    # broadcasts it from its measured size, or else splits skewed partitions
+    # of the join.
     if not by:
         fences = F.broadcast(fences)
     joined = long.join(fences, [*by, "column"])

@@ -3,10 +3,10 @@
 Inputs are always conformed first: current (latest-publication) facts,
 names normalised for the site join, climate made daily and inflow gaps filled.
 
-Plan shape: the daily climate (one row per day of the index span) and the
-one-site-per-code coordinates are dimensions joined to the storage fact, so
-the fact is never shuffled for them when the adaptive planner measures them
-small. The regional table aggregates both facts on (Fecha, region) with
+Plan shape: the daily climate (one row per day of the index span, a calendar
+bound) is broadcast outright, and the one-site-per-code coordinates are
+broadcast behind a row-count check, so the storage fact is never shuffled
+for these joins. The regional table aggregates both facts on (Fecha, region) with
 partial aggregation before the shuffle, then fills per region; a hot region
 only makes a larger group of one row per day.
 """

@@ -85,8 +85,9 @@ def snapshot_as_of(sites: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> Da
 def code_lookup(directory: DataFrame) -> DataFrame:
     """Keys a site label can match: normalised names (rank 0) and codes (rank 1).
 
-    One row per distinct (key, code, rank); the listing is a dimension, so
-    this table is small and is broadcast by the adaptive planner.
+    One row per distinct (key, code, rank), at most two per listing row; the
+    site records are joined to it and the adaptive planner broadcasts
+    whichever side its measured size allows.
     """
     names = (directory.where(F.col("NombreEmbalse").isNotNull())
              .select(normalize_key("NombreEmbalse").alias("_key"), "CodigoEmbalse", F.lit(0).alias("_rank")))
