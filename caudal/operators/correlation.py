@@ -41,10 +41,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], names: Sequence[str]
     """
     names = list(names or cols)
     k = len(cols)
-    x = [F.col(c).cast("double") for c in cols]
-    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("x"), x[j].alias("y"))
-             for i in range(k) for j in range(i, k)]
-    long = df.select(F.inline(F.array(*pairs)))
+    # The expansion multiplies the rows by k(k+1)/2; spread the (narrow) input
+    # over the cores first so the expansion and partial aggregation run wide.
+    narrow = df.select(*[F.col(f"`{c}`").cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
+    long = spread_for_compute(narrow, []).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_c{i}").alias("x"), F.col(f"_c{j}").alias("y"))
+        for i in range(k) for j in range(i, k)])))
     r = long.groupBy("i", "j").agg(safe_r(F.col("x"), F.col("y")).alias("r"))
     r = r.withColumn("r", F.when((F.col("i") == F.col("j")) & F.col("r").isNotNull(), F.lit(1.0))
                      .otherwise(F.col("r")))

@@ -24,7 +24,7 @@ def broadcast_checked(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
 
 
 def spread_for_compute(df: DataFrame, keys, factor: int = 2) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into ``factor`` x the cluster's cores.
+    """Hash-partition ``df`` on ``keys`` (round-robin without keys) into ``factor`` x the cluster's cores.
 
     For a CPU-heavy step on a small input (distinct values against a density
     grid, per-series solves), adaptive coalescing would pack the input into a
@@ -33,4 +33,4 @@ def spread_for_compute(df: DataFrame, keys, factor: int = 2) -> DataFrame:
     this partitioning instead of shuffling again.
     """
     n = max(1, df.sparkSession.sparkContext.defaultParallelism * factor)
-    return df.repartition(n, *keys)
+    return df.repartition(n, *keys) if keys else df.repartition(n)

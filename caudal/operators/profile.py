@@ -231,7 +231,9 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
         # least() skips nulls, so a null value must stay null explicitly.
         return F.when(F.col(c).isNotNull(), F.least(raw, F.lit(bins)))
 
-    binned = df.select(*[bin_of(c).alias(f"b{i}") for i, c in enumerate(cols)])
+    # Each row expands into one row per column pair: spread the narrow binned
+    # rows over the cores first so the expansion runs wide.
+    binned = spread_for_compute(df.select(*[bin_of(c).alias(f"b{i}") for i, c in enumerate(cols)]), [])
     pairs = []
     for i in range(len(cols)):
         for j in range(i + 1, len(cols)):
