@@ -102,6 +102,9 @@ def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_
         framed, part = df, list(by)
     else:
         framed, part = _chunk_with_halo(df, order_by, window - 1, chunk_rows), ["_chunk"]
+    # Sliding frames are CPU-heavy: partition by the series keys into enough
+    # tasks for every core (the window needs no further exchange).
+    framed = spread_for_compute(framed, part)
     w = Window.partitionBy(*part).orderBy(*order_by)
     builder = _exact_r if method == "exact" else _running_r
     xv = F.col(x).cast("double")
