@@ -23,14 +23,24 @@ def broadcast_checked(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def spread_for_compute(df: DataFrame, keys, factor: int = 2) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` (round-robin without keys) into ``factor`` x the cluster's cores.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread_for_compute(df: DataFrame, keys, factor: int = 2, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Partition ``df`` into ``factor`` x the cluster's cores ahead of a CPU-heavy step.
 
     For a CPU-heavy step on a small input (distinct values against a density
-    grid, per-series solves), adaptive coalescing would pack the input into a
-    few partitions by size and leave cores idle. An explicit partition count
-    is kept, and a following aggregate or grouped map on the same keys reuses
-    this partitioning instead of shuffling again.
+    grid, per-series solves, pair expansions), adaptive coalescing would pack
+    the input into a few partitions by size and leave cores idle. With
+    ``keys`` the rows are hash-partitioned on them: a following aggregate,
+    grouped map or window on the same keys reuses this partitioning, so no
+    shuffle is added. Without keys the rows are spread round-robin, which is
+    an extra shuffle; it is only done while the optimizer's size estimate is
+    below ``max_bytes``, since a large input is already spread over many
+    partitions.
     """
     n = max(1, df.sparkSession.sparkContext.defaultParallelism * factor)
-    return df.repartition(n, *keys) if keys else df.repartition(n)
+    if keys:
+        return df.repartition(n, *keys)
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(n) if int(str(estimate)) <= max_bytes else df
