@@ -24,6 +24,7 @@ from caudal.plans.feeds import current_inflows, current_storage
 from caudal.plans.sites import resolve_site_codes, site_per_code
 from caudal.schemas import INFLOW_MEASURES, STORAGE_MEASURES
 from caudal.sources.tables import read_feed
+from caudal.sources.zones import materialize
 
 DETAIL_COLUMNS = ["Fecha", "CodigoEmbalse", *STORAGE_MEASURES, "RegionHidrologica", "SST", "ANOM",
                   "latitude", "longitude", "Dia", "Mes", "Anio"]
@@ -139,13 +140,18 @@ def regional_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def detail_features_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-reservoir table with measures and climate min-max scaled."""
-    return scale_detail(conformed_detail(spark, source_dir))
+    """Per-reservoir table with measures and climate min-max scaled.
+
+    The table is written once to the shared checkpoint folder, so fitting the
+    bounds and applying them read it instead of conforming the feeds twice.
+    """
+    return scale_detail(materialize(conformed_detail(spark, source_dir)))
 
 
 def regional_features_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-region table with every numeric column min-max scaled, keys kept."""
-    return scale_regional(conformed_regional(spark, source_dir))
+    """Per-region table with every numeric column min-max scaled, keys kept (written once
+    to the shared checkpoint folder before the bounds are fitted)."""
+    return scale_regional(materialize(conformed_regional(spark, source_dir)))
 
 
 def regional_features_reference_layout(spark: SparkSession, source_dir: str) -> DataFrame:
