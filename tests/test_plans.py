@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from caudal.plans import analysis, features, feeds, forecasts
 
@@ -41,3 +42,22 @@ def test_text_profile_reads_only_its_columns(spark, sf_small):
     storage = [s for s in schemas if "CodigoEmbalse" in s and "RegionHidrologica" in s and "Fecha" in s]
     assert storage
     assert all("VolumenUtilDiarioEnergia" not in s and "FechaPublicacion" not in s for s in storage)
+
+
+def test_checked_broadcast_respects_its_bound(spark):
+    from caudal.operators.joins import broadcast_checked
+    fact = spark.range(1000).withColumn("k", F.col("id") % 10)
+    small = spark.range(10).withColumnRenamed("id", "k")
+    joined = fact.join(broadcast_checked(small, max_rows=100), "k")
+    assert "BroadcastHashJoin" in _plan(joined)
+    assert joined.count() == 1000
+    unchecked = broadcast_checked(small, max_rows=5)
+    assert fact.join(unchecked, "k").count() == 1000
+
+
+def test_keyed_spread_adds_no_exchange_before_the_grouping(spark):
+    from caudal.operators.joins import spread_for_compute
+    df = spark.range(100).withColumn("g", F.col("id") % 7)
+    grouped = spread_for_compute(df, ["g"]).groupBy("g").count()
+    assert _plan(grouped).count("Exchange hashpartitioning") == 1
+    assert sorted(r["count"] for r in grouped.collect()) == sorted([15, 15, 14, 14, 14, 14, 14])
