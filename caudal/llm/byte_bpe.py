@@ -188,12 +188,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes of every document."""
+    """Every document's ids, their number, and digests of the ids and of the bytes decoded from them."""
     decoded = decode(encode(docs, ranks), ranks)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias(
+        "ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"), "ids")
 
 
 def document_tokens(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Every document encoded and decoded with the 50k vocabulary in the tokenizer folder."""
-    return round_trip(documents(spark, source_dir), read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", folder)))
+    return round_trip(documents(spark, source_dir), read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", folder))).drop("ids")

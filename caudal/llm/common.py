@@ -17,6 +17,10 @@ from caudal.workers import ship_package
 SLICE_ROWS = 2000
 SLICE_BYTES = 8 << 20
 
+#: Turns ASCII punctuation into spaces.
+_SPACES = bytes.maketrans(bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127)),
+                          b" " * 32)
+
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents table below ``source_dir``."""
@@ -80,3 +84,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of tokenizer file ``name`` in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def words(text: str) -> list[bytes]:
+    """Lower-case words of a text; ASCII punctuation separates words like white space."""
+    return text.lower().encode().translate(_SPACES).split()

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caudal.llm.common import documents, id_and_text, map_texts
-from caudal.llm.learning import fit_logistic, held_out, labelled_sample, sigmoid
+from caudal.llm.learning import fit_logistic, held_out, labelled_sample, positive_share, sigmoid
+from caudal.workers import ship_package
 
 #: Documents whose crc32 of the id leaves this remainder are never learned from.
 HOLD = (3, 1)
@@ -89,7 +91,11 @@ def fit(docs: DataFrame, labels: DataFrame, hold: tuple[int, int] = HOLD, per_cl
         return CompressionModel(b"", b"", ())
     bad, good = (_dictionary([t for t, ok in zip(texts, part & (y == k)) if ok], dictionary_bytes) for k in (0, 1))
     x = size_features([t for t, ok in zip(texts, part) if not ok], bad, good)
-    return CompressionModel(bad, good, tuple(fit_logistic(x, y[~part], penalty=0.01, balanced=False)))
+    weights = fit_logistic(x, y[~part], penalty=0.01, balanced=False)
+    # The sample may hold the classes in other shares than the corpus does.
+    share, sampled = positive_share(labels, "quality", hold), y[~part].mean()
+    weights[-1] += np.log(share / (1 - share)) - np.log(sampled / (1 - sampled))
+    return CompressionModel(bad, good, tuple(weights))
 
 
 def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
@@ -106,6 +112,17 @@ def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
     return map_texts(id_and_text(docs), run, "doc_id long, score double, predicted int")
 
 
+def is_good(spark: SparkSession, model: CompressionModel, text: str = "text") -> Column:
+    """A condition on column ``text``: the model finds it good. Null texts are judged like empty ones."""
+    ship_package(spark)
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(texts.fillna("").tolist()) >= 0.5)
+
+    return good(F.col(f"`{text}`"))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labelled ones outside the held-out share."""
     docs = documents(spark, source_dir)

@@ -34,6 +34,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, hold: tuple[
     return rows["text"].tolist(), rows["y"].to_numpy(dtype=np.int64)
 
 
+def positive_share(labels: DataFrame, label: str, hold: tuple[int, int]) -> float:
+    """Share of label 1 among all documents to learn from, kept off 0 and 1 by one document of each class."""
+    row = (labels.where(F.col(label).isin(0, 1) & ~held_out("doc_id", *hold))
+           .agg(F.count("*").alias("n"), F.coalesce(F.sum(label), F.lit(0)).alias("ones")).first())
+    return (row["ones"] + 1) / (row["n"] + 2)
+
+
 def hash_id(i: int) -> int:
     """A fixed scrambling of an id, to order a sample independently of its ids."""
     return (int(i) * 0x9E3779B97F4A7C15 + 0x7F4A7C15) & 0xFFFFFFFFFFFFFFFF

@@ -157,6 +157,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                      max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each near-duplicate group left, and one row for each id.
+
+    All columns stay as they are. Rows without an id cannot be told apart and all stay.
+    """
+    groups = written(near_duplicates(docs, shingle_words, max_distance), "groups")
+    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = docs.join(others, "doc_id", "left_anti")
+    rows = left.join(repeated, "doc_id", "left_anti").unionByName(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return rows.select([F.col(f"`{c}`") for c in docs.columns])
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, at most 4 differing bits."""
     return near_duplicates(documents(spark, source_dir))

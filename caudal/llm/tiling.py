@@ -21,20 +21,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caudal.llm.common import documents, id_and_text, map_texts
+from caudal.llm.common import documents, id_and_text, map_texts, words
 from caudal.workers import ship_package
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.8
 BLOCK_WORDS = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SPACES = bytes.maketrans(bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127)),
-                          b" " * 32)
-
-
-def words(text: str) -> list[bytes]:
-    """Lower-case words of a text; ASCII punctuation separates words like white space."""
-    return text.lower().encode().translate(_SPACES).split()
 
 
 def _rolling(codes: np.ndarray, length: int) -> np.ndarray:
