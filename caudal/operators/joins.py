@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from caudal.sources.zones import materialize
+
 DEFAULT_MAX_ROWS = 1_000_000
 
 
@@ -11,14 +13,14 @@ def broadcast_checked(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
     The check counts at most ``max_rows + 1`` rows of the (small, derived)
-    dimension, so it costs a bounded job; the dimension is cached so the
-    check and the join share one computation (a lost block is recomputed from
-    its lineage). A broadcast join leaves the fact table where it is: no
+    dimension, so it costs a bounded job; the dimension is written to the
+    shared checkpoint folder so the check and the join share one computation.
+    Nothing is cached in the session: a later call sees changed files. A broadcast join leaves the fact table where it is: no
     shuffle, and no hot key concentrated on one task. Above the bound the
     join is left to the adaptive planner, which uses measured sizes and
     splits skewed partitions.
     """
-    dim = dim.cache()
+    dim = materialize(dim)
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caudal.operators.features import min_max_bounds
 from caudal.operators.joins import spread_for_compute
+from caudal.sources.zones import materialize
 from caudal.operators.quantiles import group_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -163,8 +163,8 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by:
     long = _long(df, cols, [*id_cols, *[c for c in by if c not in id_cols]])
     if not approx:
         # The observations feed the group count, the quantiles and the fence
-        # join; persisting them once avoids recomputing their plan per pass.
-        long = long.persist(StorageLevel.MEMORY_AND_DISK)
+        # join; writing them once avoids recomputing their plan per pass.
+        long = materialize(long)
     fences = _fences_from_long(long, by, approx).select(*by, "column", "lower", "upper")
     # One fence row per group and column. Without groups the table has one
     # row per column and is broadcast outright (a shuffle on the column name
@@ -188,8 +188,8 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], approx: bool = False)
     rows = rows.select(*by, F.col(col).cast("double").alias(col))
     if not approx:
         # The observations feed the group count, the quantiles and the whisker
-        # pass; persisting them once avoids recomputing their plan per pass.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # pass; writing them once avoids recomputing their plan per pass.
+        rows = materialize(rows)
     if approx:
         q = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quantiles(F.col(col).cast("double"), True).alias("q"))
     else:
@@ -276,8 +276,8 @@ def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> Dat
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols])).alias("p")
     ).select("p.column", "p.v").where(F.col("v").isNotNull())
     # Values per (column, distinct value) first: repeated values are weighted, not repeated.
-    weighted = spread_for_compute(values, ["column", "v"]).groupBy("column", "v").agg(
-        F.count(F.lit(1)).alias("w"))
+    # Counting starts before the shuffle, so a value that most rows share crosses it once per task.
+    weighted = spread_for_compute(values.groupBy("column", "v").agg(F.count(F.lit(1)).alias("w")), ["column", "v"])
     near = weighted.join(F.broadcast(grid), "column")
     first = F.greatest(F.lit(0), F.ceil((F.col("v") - _KERNEL_REACH * F.col("h") - F.col("x0")) / F.col("dx")))
     last = F.least(F.lit(points - 1), F.floor((F.col("v") + _KERNEL_REACH * F.col("h") - F.col("x0")) / F.col("dx")))
