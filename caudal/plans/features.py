@@ -58,23 +58,26 @@ def build_detail(current: DataFrame, climate_daily: DataFrame, sites: DataFrame)
                         "latitude", "longitude", *calendar_columns("Fecha"))
 
 
-def build_regional(detail: DataFrame, filled_inflows: DataFrame) -> DataFrame:
-    """Per (Fecha, region): aggregated storage and climate, left-joined inflows, filled.
+def build_regional(storage: DataFrame, filled_inflows: DataFrame) -> DataFrame:
+    """Per (Fecha, region): aggregated storage with the day's climate, left-joined inflows, filled.
+
+    ``storage`` holds current storage with that day's SST and ANOM.
 
     Storage: mean usable volume and capacity, max total volume, sum of spills
-    (0 when all null), mean SST and ANOM. Inflows: sum of inflow (0 when all
+    (0 when all null). SST and ANOM are the day's own values: all rows of a day
+    share them, and a mean of equal values would add rounding noise. Inflows: sum of inflow (0 when all
     null), mean month-to-date mean, max long-run mean. Rows with a null region
     are left out. Then per region in Fecha order the month-to-date mean is
     forward-filled and the long-run mean backward-filled.
     """
-    storage = (detail.where(F.col("RegionHidrologica").isNotNull())
+    storage = (storage.where(F.col("RegionHidrologica").isNotNull())
                .groupBy("Fecha", "RegionHidrologica")
                .agg(F.avg("VolumenUtilDiarioEnergia").alias("VolumenUtilDiarioEnergia"),
                     F.avg("CapacidadUtilEnergia").alias("CapacidadUtilEnergia"),
                     F.max("VolumenTotalEnergia").alias("VolumenTotalEnergia"),
                     F.coalesce(F.sum("VertimientosEnergia"), F.lit(0.0)).alias("VertimientosEnergia"),
-                    F.avg("SST").alias("SST"),
-                    F.avg("ANOM").alias("ANOM")))
+                    F.max("SST").alias("SST"),
+                    F.max("ANOM").alias("ANOM")))
     inflows = (filled_inflows.where(F.col("RegionHidrologica").isNotNull())
                .groupBy("Fecha", "RegionHidrologica")
                .agg(F.coalesce(F.sum("AportesHidricosEnergia"), F.lit(0.0)).alias("AportesHidricosEnergia"),
@@ -119,9 +122,10 @@ def conformed_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conformed_regional(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The regional table from the landed feeds."""
+    """The regional table from the landed storage, climate and inflow feeds."""
     inflows = fill_inflow_series(current_inflows(read_feed(spark, source_dir, "inflow_daily")))
-    return build_regional(conformed_detail(spark, source_dir), inflows)
+    current = current_storage(read_feed(spark, source_dir, "storage_daily"))
+    return build_regional(current.join(F.broadcast(daily_climate(spark, source_dir)), "Fecha"), inflows)
 
 
 def fill_inflow_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,7 +203,7 @@ SELECT a.Fecha, a.RegionHidrologica, a.VolumenUtilDiarioEnergia, a.CapacidadUtil
        CAST(year(a.Fecha) AS INTEGER) AS Anio
 FROM (SELECT Fecha, RegionHidrologica, avg(VolumenUtilDiarioEnergia) AS VolumenUtilDiarioEnergia,
              avg(CapacidadUtilEnergia) AS CapacidadUtilEnergia, max(VolumenTotalEnergia) AS VolumenTotalEnergia,
-             coalesce(sum(VertimientosEnergia), 0) AS VertimientosEnergia, avg(SST) AS SST, avg(ANOM) AS ANOM
+             coalesce(sum(VertimientosEnergia), 0) AS VertimientosEnergia, max(SST) AS SST, max(ANOM) AS ANOM
       FROM detail WHERE RegionHidrologica IS NOT NULL GROUP BY ALL) a
 LEFT JOIN (SELECT Fecha, RegionHidrologica, coalesce(sum(AportesHidricosEnergia), 0) AS AportesHidricosEnergia,
                   avg(PromedioAcumuladoEnergia) AS PromedioAcumuladoEnergia,
