@@ -14,21 +14,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def distinct_levels(df: DataFrame, col: str, max_levels: int = 1000) -> list:
-    """Sorted distinct non-null values of a categorical column, capped.
+def distinct_levels(df: DataFrame, col: str, max_levels: int | None = None) -> list:
+    """Sorted distinct non-null values of a categorical column.
 
-    Raises if there are more than ``max_levels`` levels: a one-hot encoding
-    of an unbounded column would make an unbounded schema.
+    Raises if a caller sets ``max_levels`` and there are more: each level
+    becomes a column of a one-hot encoding.
     """
-    rows = (df.where(F.col(col).isNotNull()).select(col).distinct()
-            .orderBy(col).limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
+    levels = df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col)
+    rows = (levels if max_levels is None else levels.limit(max_levels + 1)).collect()
+    if max_levels is not None and len(rows) > max_levels:
         raise ValueError(f"{col} has more than {max_levels} levels")
     return [r[0] for r in rows]
 
 
 def one_hot(df: DataFrame, col: str, levels: Sequence | None = None,
-            prefix: str | None = None, drop: bool = False, max_levels: int = 1000) -> DataFrame:
+            prefix: str | None = None, drop: bool = False, max_levels: int | None = None) -> DataFrame:
     """Append one 0/1 integer column ``<prefix>_<level>`` per level, in level order.
 
     A null value gives zeros in every flag. Levels come from the data unless

@@ -64,8 +64,9 @@ def triangular_factor(df: DataFrame, cols: Sequence[str], intercept: bool = Fals
 
     schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("r", T.ArrayType(T.DoubleType()))])
     ship_package(df.sparkSession)
-    # Each partition sends k*k numbers; the stack of them is factored in one task.
-    return rows.mapInPandas(per_partition, schema).coalesce(1).mapInPandas(combine, schema)
+    # Each partition sends k*k numbers; the stack of them is factored in one task. The shuffle
+    # before it keeps the partitions' own work parallel.
+    return rows.mapInPandas(per_partition, schema).repartition(1).mapInPandas(combine, schema)
 
 
 def residual_sum_of_squares(r: np.ndarray, target: int, regressors: Sequence[int], n_rows: int) -> float:

@@ -29,17 +29,19 @@ SITE_COLUMNS = ["snapshot_date", "elementId", "reservoir", "latitude", "longitud
 def response_failure(body: Column | None = None, status: Column | None = None) -> Column:
     """The first failing usability check of a response, null if it is usable.
 
-    In order: 'http_status' (not 200), 'unparseable' (null or invalid JSON),
+    In order: 'http_status' (not 200), 'unparseable' (null, or anything but one strict JSON value),
     'header_code' (header.code missing or not 200), 'no_data' (data missing,
     null or not a list).
     """
     body = F.col("body") if body is None else body
     status = F.col("http_status") if status is None else status
-    root = F.get_json_object(body, "$")
+    # In brackets, text after the value makes the whole invalid; one element means one value.
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    valid = F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1)
     code = F.get_json_object(body, "$.header.code")
     data_len = F.json_array_length(F.get_json_object(body, "$.data"))
     return (F.when(status.isNull() | (status != 200), "http_status")
-            .when(body.isNull() | root.isNull(), "unparseable")
+            .when(~F.coalesce(valid, F.lit(False)), "unparseable")
             .when(code.isNull() | ~code.rlike(r"^200(\.0+)?$"), "header_code")
             .when(data_len.isNull(), "no_data"))
 
