@@ -28,10 +28,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, hold: tuple[
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     picked = [known.where(F.col("y") == y).select("doc_id", "y").orderBy(*order).limit(per_class) for y in (0, 1)]
     rows = (id_and_text(docs).join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id")
-            .groupBy("doc_id").agg(F.min(F.struct("text", "y")).alias("r")).select("doc_id", "r.*").toPandas())
-    order = np.argsort(np.array([hash_id(i) for i in rows["doc_id"]], dtype=np.uint64), kind="stable")
-    rows = rows.iloc[order]
-    return rows["text"].tolist(), rows["y"].to_numpy(dtype=np.int64)
+            .groupBy("doc_id").agg(F.min(F.struct("text", "y")).alias("r")).select("doc_id", "r.*").toArrow())
+    rows = rows.take(np.argsort([hash_id(i) for i in rows["doc_id"].to_pylist()], kind="stable"))
+    return rows["text"].to_pylist(), rows["y"].to_numpy().astype(np.int64)
 
 
 def positive_share(labels: DataFrame, label: str, hold: tuple[int, int]) -> float:
