@@ -109,11 +109,17 @@ class _Block:
             "words": pa.array([None, *[_pack_words([words[i] for i in g.tolist()]) for g in groups]], pa.binary())})
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _bytes(ids: bytes, token: dict[int, bytes]) -> bytes:
+    """What packed ids stand for, by a table of each token's bytes."""
+    return b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit numbers) of every document, without special tokens.
 
     The ids are those of encoding each whole text at once. Null and empty texts
-    have no ids. Repeated rows stay repeated.
+    have no ids. Repeated rows stay repeated. With ``decoded`` there is a column
+    bytes too, decoded from the ids where they are put together.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -151,6 +157,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         known: dict[int, bytes] = {}
         for numbers, ids in zip(replies.column("numbers"), replies.column("ids")):
             known.update(zip(_unpack(numbers.as_py()).tolist(), _unpack_words(ids.as_py())))
+        token = {rank: word for word, rank in vocabulary.value.items()} if decoded else {}
         doc_ids, out = [], []
         for row in texts.select(["doc_ids", "sizes", "numbers"]).to_pylist():
             numbers, at = _unpack(row["numbers"]), 0
@@ -158,7 +165,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                 out.append(b"".join(map(known.__getitem__, numbers[at:at + size].tolist())))
                 doc_ids.append(doc_id)
                 at += size
-        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(out, pa.binary())})
+        columns = {"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(out, pa.binary())}
+        return pa.table(columns | ({"bytes": pa.array([_bytes(i, token) for i in out], pa.binary())} if decoded else {}))
 
     # One shuffle carries the blocks; both their words and their texts are read from it.
     blocks = id_and_text(docs).mapInArrow(cut, _BLOCKS).repartition("block")
@@ -171,7 +179,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     replies = (blocks.mapInArrow(asked, "block long, bucket int, numbers binary, words binary").groupBy("bucket")
                .applyInArrow(encode_words, "block long, numbers binary, ids binary"))
     return (blocks.groupBy("block").cogroup(replies.groupBy("block"))
-            .applyInArrow(assemble, "doc_id long, ids binary"))
+            .applyInArrow(assemble, "doc_id long, ids binary" + ", bytes binary" * decoded))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -179,8 +187,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     vocabulary = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        token = vocabulary.value.__getitem__
-        out = [b"".join(map(token, np.frombuffer(i.as_buffer() or b"", "<u4").tolist())) for i in batch.column("ids")]
+        out = [_bytes(i, vocabulary.value) for i in batch.column("ids").to_pylist()]
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
                                 "bytes": pa.array(out, pa.binary())})
 
@@ -189,8 +196,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Every document's ids, their number, and digests of the ids and of the bytes decoded from them."""
-    decoded = decode(encode(docs, ranks), ranks)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias(
+    return encode(docs, ranks, decoded=True).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias(
         "ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"), "ids")
 
 
