@@ -23,8 +23,8 @@ from caudal.sources.zones import shared_dir
 from caudal.workers import ship_package
 
 BLOCK_TOKENS = 1 << 20
-#: Words whose ids a worker remembers, to bound its memory.
-REMEMBERED = 400_000
+#: Word parts whose ids a worker remembers between tasks, about 200 MB of them.
+REMEMBERED = 1_200_000
 _BLOCKS = "part int, block int, width int, n_tokens long, doc_ids array<long>, sizes array<long>, packed binary"
 
 
@@ -70,7 +70,6 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _split(self, word: bytes) -> tuple[str, ...]:
@@ -81,17 +80,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.words) + len(self.parts) > REMEMBERED:
-            self.words.clear()
+        if len(self.parts) > REMEMBERED:
             self.parts.clear()
         split = [t.encode().split() for t in texts]
-        new = {w: self._split(w) for w in set().union(*split) if w not in self.words}
-        unknown = list({p for parts in new.values() for p in parts if p not in self.parts})
+        distinct = {w: self._split(w) for w in set().union(*split)}
+        unknown = list({p for parts in distinct.values() for p in parts if p not in self.parts})
         for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
             self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        for word, parts in new.items():
-            self.words[word] = b"".join([self.parts[p] for p in parts])
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        ids = {word: b"".join([self.parts[p] for p in parts]) for word, parts in distinct.items()}
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
