@@ -35,7 +35,7 @@ from caudal.workers import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A match of the pattern never spans a single space between two signs, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 _BLOCKS = "block long, bucket int, doc_ids array<long>, sizes array<int>, numbers binary, words binary"
 
 
