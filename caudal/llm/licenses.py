@@ -144,8 +144,15 @@ def train(ordinary: list[str], copies: int = 40, steps: int = 300, seed: int = 5
 
 
 def fit(docs: DataFrame, sample: int = 2000) -> LicenseModel:
-    """Train against the paragraphs of ``sample`` documents, picked by a hash of their ids."""
-    rows = id_and_text(docs).where(F.length("text") <= 20_000).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    """Train against the paragraphs of at most ``sample`` documents of up to 20,000 characters.
+
+    A hash of their ids picks them. Its range shrinks as the table grows, so the
+    task that puts them in order gets few more than ``sample`` rows at any size.
+    """
+    share = min(1.0, 2 * sample / max(1, docs.count()))
+    rows = (id_and_text(docs).withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)))
+            .where((F.col("place") <= share * (1 << 40)) & (F.length("text") <= 20_000))
+            .orderBy("place", "doc_id", "text").limit(sample))
     return train([line for row in rows.collect() for line in row["text"].split("\n")][:20_000])
 
 
