@@ -10,8 +10,10 @@ a few array operations, without reading what lies before it.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +25,7 @@ from caudal.sources.zones import shared_dir
 from caudal.workers import ship_package
 
 BLOCK_TOKENS = 1 << 20
-#: Word parts whose ids a worker remembers between tasks, about 200 MB of them.
+#: Words whose ids a worker remembers between tasks, about 200 MB of them.
 REMEMBERED = 1_200_000
 _BLOCKS = "part int, block int, width int, n_tokens long, doc_ids array<long>, sizes array<long>, packed binary"
 
@@ -55,14 +57,16 @@ def unpack(data: bytes, width: int, start: int, stop: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space, one word at a time.
+    """Ids of texts by a tokenizer that drops white space and case, one word at a time.
 
     White space always ends a token of such a tokenizer, so a text's ids are its
-    words' ids. Marks that end a word are tokens apart from its letters, which
-    lets words differing only in those share their ids.
+    words' ids. So does the step from a letter or digit to other signs: signs that
+    end a word are taken as a word of their own, and more words are alike.
     """
 
-    MARKS = ".,;:!?"
+    SIGNS_AT_END = re.compile(rb"([a-z0-9])([!-/:-@\[-`{-~]++)(?!\S)")
+    #: Begins the marks that change what a capital letter before them becomes, such as a caron after J.
+    MARK = b"\xcc"
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -70,25 +74,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {}
-
-    def _split(self, word: bytes) -> tuple[str, ...]:
-        text = word.decode()
-        text = text.lower() if text.isascii() else text
-        core = text.rstrip(self.MARKS)
-        return (core, text[len(core):]) if core != text and core[-1:].isalpha() else (text,)
+        self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {}
+
+    def _words(self, text: str) -> list[bytes]:
+        data = text.encode()
+        return self.SIGNS_AT_END.sub(rb"\1 \2", data if self.MARK in data else data.lower()).split()
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        others = []
+        for word in words:
+            if word.isalpha() and word.islower():
+                # Plain letters need no normalising or splitting.
+                ids = [token.id for token in self.model.tokenize(word.decode())]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        texts = [word.decode() for word in others]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        split = [t.encode().split() for t in texts]
-        distinct = {w: self._split(w) for w in set().union(*split)}
-        unknown = list({p for parts in distinct.values() for p in parts if p not in self.parts})
-        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        ids = {word: b"".join([self.parts[p] for p in parts]) for word, parts in distinct.items()}
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        split = [self._words(t) for t in texts]
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)

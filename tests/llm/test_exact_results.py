@@ -81,6 +81,17 @@ def test_token_table_holds_the_tokenizers_ids_in_order(spark, scratch, monkeypat
     assert (packed_tokens.read_range(spark, f"{scratch}/tokens", 400, 1700) == every[400:1700]).all()
 
 
+def test_encoding_by_words_equals_encoding_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        definition = file.read()
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    # The last ones hold marks that make one letter with the capital before them.
+    texts = [*random_texts("aBz09 .'!-_\n\tsTmlv&ÉßΣ中\u00a0", 3000), "it's. DON'T! <|endoftext|>.", "J\u030c H\u0331. I\u0307x, a\u0338=."]
+    found = packed_tokens.WordEncoder(definition).encode(texts)
+    assert found == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_fingerprints_and_groups_match_all_pairs(spark):
     base = [prose(s, 40) for s in range(20)]
     rows = ODD + [(100 + i, t + " " + prose(i, k)) for i, t in enumerate(base) for k in range(0, 3)]
