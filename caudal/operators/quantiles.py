@@ -1,128 +1,47 @@
-"""Exact quantiles per group with bounded task memory.
-
-Quantile ``q`` of a group of n values is the linear interpolation between the
-sorted values at 0-based positions ``floor((n - 1) q)`` and
-``ceil((n - 1) q)``, as Spark's ``percentile`` computes it. ``percentile``
-keeps a map of each group's distinct values in one task, which is fine while
-groups are small and unbounded for a whole-table or hot group. So:
-
-* one aggregate counts every group; if the largest group holds at most
-  ``max_buffer`` values, ``percentile`` runs as usual;
-* otherwise the (group, value) rows are written once to the shared
-  checkpoint folder and each needed order statistic is found by refinement:
-  the values of its current range are counted in ``branches`` equal-width
-  buckets (a distributed aggregate with partial aggregation), the bucket that
-  holds the wanted rank becomes the new range (bounded by that bucket's own
-  minimum and maximum), and once a range holds at most ``max_buffer`` values
-  they are gathered and sorted. Only the per-bucket counts, a few thousand
-  numbers per pass, reach the driver.
+"""Exact quantiles per group, however large a group is.
+
+Quantile ``q`` of a group of n values interpolates between the sorted values at
+0-based positions ``floor((n - 1) q)`` and ``ceil((n - 1) q)``, as Spark's
+``percentile`` does. ``percentile`` keeps the distinct values of a group in one
+task. Here they are counted, spread over the cluster in sorted order and written
+once. The sizes of a group's pieces tell which of them hold the wanted positions,
+and only those are numbered, each in a task of its own.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caudal.sources.zones import materialize
 
-MAX_BUFFER = 2_000_000
-BRANCHES = 1024
-MAX_PASSES = 40
-
 
-def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    max_buffer: int = MAX_BUFFER, branches: int = BRANCHES) -> DataFrame:
+def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """``(*by, n, q)``: per group the count of non-null values and the array of exact quantiles."""
-    by = list(by)
-    rows = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.agg(F.max("n")).first()[0]
-    if largest is None or largest <= max_buffer:
-        return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                     F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
-    return _refined(materialize(rows), by, list(probs), max_buffer, branches)
-
-
-def _refined(rows: DataFrame, by: list[str], probs: list[float], max_buffer: int, branches: int) -> DataFrame:
-    spark = rows.sparkSession
-    key_fields = [rows.schema[c] for c in by]
-    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
-                                  F.max("_v").alias("hi")).collect()
-    # One target per group and needed rank: [key, rank, lo, hi, below, value].
-    targets: dict[int, list] = {}
-    groups = []
-    for row in stats:
-        key = tuple(row[c] for c in by)
-        n = row["n"]
-        ranks = []
-        for q in probs:
-            pos = (n - 1) * q
-            ranks.append((math.floor(pos), math.ceil(pos), pos - math.floor(pos)))
-        groups.append((key, n, ranks))
-        for r in {k for lo_k, hi_k, _ in ranks for k in (lo_k, hi_k)}:
-            tid = len(targets)
-            value = row["lo"] if row["lo"] == row["hi"] else None
-            targets[tid] = [key, r, row["lo"], row["hi"], 0, value]
-
-    target_schema = T.StructType([T.StructField(f"_k{i}", f.dataType) for i, f in enumerate(key_fields)] + [
-        T.StructField("_t", T.LongType()), T.StructField("_a", T.DoubleType()), T.StructField("_b", T.DoubleType()),
-        T.StructField("_off", T.LongType())])
-
-    def open_frame(ids):
-        data = [(*targets[t][0], t, targets[t][2], targets[t][3], targets[t][1] - targets[t][4]) for t in ids]
-        frame = spark.createDataFrame(data, target_schema)
-        cond = [rows[c].eqNullSafe(frame[f"_k{i}"]) for i, c in enumerate(by)]
-        within = (rows["_v"] >= frame["_a"]) & (rows["_v"] <= frame["_b"])
-        joined = rows.join(F.broadcast(frame), [*cond, within] if cond else [within])
-        return joined
-
-    for _ in range(MAX_PASSES):
-        pending = [t for t, v in targets.items() if v[5] is None]
-        if not pending:
-            break
-        joined = open_frame(pending)
-        width = (F.col("_b") - F.col("_a")) / F.lit(float(branches))
-        bucket = F.least(F.floor((F.col("_v") - F.col("_a")) / width).cast("int"), F.lit(branches - 1))
-        hist = (joined.groupBy("_t", bucket.alias("_j"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")).collect())
-        per_target: dict[int, list] = {}
-        for h in hist:
-            per_target.setdefault(h["_t"], []).append((h["_j"], h["c"], h["mn"], h["mx"]))
-        gather = []
-        for t in pending:
-            key, rank, a, b, below, _ = targets[t]
-            want = rank - below
-            seen = 0
-            for j, c, mn, mx in sorted(per_target.get(t, [])):
-                if seen + c > want:
-                    targets[t][2:5] = [mn, mx, below + seen]
-                    if mn == mx:
-                        targets[t][5] = mn
-                    elif c <= max_buffer:
-                        gather.append(t)
-                    break
-                seen += c
-        if gather:
-            # The range holds at most max_buffer values: sort them in one task and
-            # return only the wanted element.
-            picked = (open_frame(gather).groupBy("_t", "_off")
-                      .agg(F.sort_array(F.collect_list("_v")).alias("vs"))
-                      .select("_t", F.element_at("vs", (F.col("_off") + 1).cast("int")).alias("v")).collect())
-            for p in picked:
-                targets[p["_t"]][5] = p["v"]
-
-    by_rank = {(tuple(v[0]), v[1]): v[5] for v in targets.values()}
-    out = []
-    for key, n, ranks in groups:
-        qs = []
-        for lo_k, hi_k, frac in ranks:
-            lo_v, hi_v = by_rank[(key, lo_k)], by_rank[(key, hi_k)]
-            # The same interpolation as Spark's percentile, so both paths agree.
-            qs.append((1 - frac) * lo_v + frac * hi_v if frac and hi_v != lo_v else lo_v)
-        out.append((*key, n, qs))
-    schema = T.StructType(key_fields + [T.StructField("n", T.LongType()),
-                                        T.StructField("q", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame(out, schema)
+    # As fields of a struct, null keys are equal to each other in joins too.
+    values = df.select(F.struct(F.lit(0).alias("_"), *by).alias("key"), F.col(value).cast("double").alias("v"))
+    counts = values.where("v IS NOT NULL").groupBy("key", "v").agg(F.count("*").alias("c"))
+    pieces = materialize(counts.repartitionByRange("key", "v").withColumn("piece", F.spark_partition_id()))
+
+    group = Window.partitionBy("key")
+    sizes = pieces.groupBy("key", "piece").agg(F.sum("c").alias("size")).select(
+        "key", "piece", "size", F.sum("size").over(group).alias("n"),
+        (F.sum("size").over(group.orderBy("piece")) - F.col("size")).alias("before"))
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    wanted = F.array(*[rank(place) for place in places for rank in (F.floor, F.ceil)])
+    holding = sizes.where(F.exists(wanted, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("size"))))
+
+    until = F.col("before") + F.sum("c").over(Window.partitionBy("key", "piece").orderBy("v"))
+    numbered = pieces.join(holding, ["key", "piece"]).select("key", "n", "v", "c", until.alias("until"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("until")) & (rank >= F.col("until") - F.col("c")), F.col("v")))
+
+    found = numbered.groupBy("key", "n").agg(
+        *[value_at(F.floor(p)).alias(f"low{i}") for i, p in enumerate(places)],
+        *[value_at(F.ceil(p)).alias(f"high{i}") for i, p in enumerate(places)])
+    quantiles = [F.when(F.col(f"low{i}") == F.col(f"high{i}"), F.col(f"low{i}"))
+                 .otherwise((F.ceil(p) - p) * F.col(f"low{i}") + (p - F.floor(p)) * F.col(f"high{i}"))
+                 for i, p in enumerate(places)]
+    return found.select(*[F.col("key").getField(c).alias(c) for c in by], "n", F.array(*quantiles).alias("q"))

@@ -248,19 +248,19 @@ def test_rolling_correlation_methods_agree(spark):
             assert running[t] == pytest.approx(r, abs=1e-7)
 
 
-def test_group_quantiles_refinement_matches_percentile(spark):
+def test_group_quantiles_match_sorted_values(spark):
     from caudal.operators.quantiles import group_quantiles
     rng = np.random.default_rng(8)
-    # Made-up groups: a hot group with ties and a long tail, a small one, a constant one.
+    # Made-up groups: a hot group with ties and a long tail, a small one, a constant one, one without a key.
     hot = np.concatenate([rng.exponential(5.0, 3000).round(3), np.full(500, 2.0)])
     data = [("hot", float(v)) for v in hot] + [("small", float(v)) for v in [1, 2, 3, 4, 100]] + \
-        [("flat", 7.0)] * 40
+        [("flat", 7.0)] * 40 + [(None, 1.0), (None, 2.0), ("small", None), ("none", None)]
     df = spark.createDataFrame(data, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    plain = {r.g: (r.n, r.q) for r in group_quantiles(df, ["g"], "v", probs).collect()}
-    refined = {r.g: (r.n, r.q) for r in group_quantiles(df, ["g"], "v", probs, max_buffer=50, branches=4).collect()}
-    assert plain.keys() == refined.keys()
-    for g in plain:
-        assert plain[g][0] == refined[g][0]
-        assert refined[g][1] == pytest.approx(plain[g][1], rel=1e-12)
-        assert plain[g][1] == pytest.approx(np.quantile([v for k, v in data if k == g], probs), rel=1e-12)
+    found = {r.g: (r.n, r.q) for r in group_quantiles(df, ["g"], "v", probs).collect()}
+    assert found.keys() == {"hot", "small", "flat", None}
+    for g, (n, q) in found.items():
+        values = [v for k, v in data if k == g and v is not None]
+        assert n == len(values) and q == pytest.approx(np.quantile(values, probs), rel=1e-12)
+    whole = group_quantiles(df, [], "v", [0.5]).first()
+    assert (whole.n, whole.q) == (3547, [np.median([v for _, v in data if v is not None])])
