@@ -2,13 +2,13 @@
 
 from caudal.functions.dates import (calendar_columns, date_from_parts, format_date,
                                     month_start, parse_date)
-from caudal.functions.keys import normalize_key, normalize_key_exact, normalize_text
+from caudal.functions.keys import normalize_key, normalize_text
 from caudal.functions.values import (map_values, nan_to_null, not_contains_keep_null,
                                      not_equal_keep_null, round_half_even, split_to_int)
 
 __all__ = [
     "calendar_columns", "date_from_parts", "format_date", "map_values", "month_start",
-    "nan_to_null", "normalize_key", "normalize_key_exact", "normalize_text",
+    "nan_to_null", "normalize_key", "normalize_text",
     "not_contains_keep_null", "not_equal_keep_null", "parse_date", "round_half_even",
     "split_to_int",
 ]

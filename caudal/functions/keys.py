@@ -5,10 +5,10 @@ and drops nonspacing marks (category Mn); case and every other character are
 kept. Spark has no NFD function, so the JVM expression uses ``translate`` with
 a table derived from :mod:`unicodedata`: every code point whose decomposition,
 stripped of marks, is one character (or nothing) is mapped to it. A final
-``\\p{Mn}`` removal drops marks that were already separate. Code points whose
-stripped decomposition is longer than one character (Hangul syllables and a
-few others) cannot be expressed by ``translate``; ``normalize_key_exact`` runs
-the full Python normalisation in an Arrow-batched UDF for such text.
+``\\p{Mn}`` removal drops marks that were already separate. Some code points
+(Hangul syllables and a few others) become several characters. Keys that hold
+one are taken apart, and each such character is put together from one table for
+each place of its decomposition.
 """
 
 from __future__ import annotations
@@ -16,16 +16,11 @@ from __future__ import annotations
 import functools
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column, functions as F
-from pyspark.sql import SparkSession
-from pyspark.sql import types as T
-
-from caudal.workers import ship_package
 
 
 def normalize_text(s: str | None) -> str | None:
-    """Python statement of the rule, used by the exact UDF and by tests."""
+    """Python statement of the rule, from which the tables are made."""
     if s is None:
         return None
     s = s.replace(" ", "")
@@ -70,22 +65,29 @@ def _translation_table() -> tuple[str, str, str]:
     return "".join(single_src + deleted), "".join(single_dst), "".join(multi)
 
 
+@functools.lru_cache(maxsize=1)
+def _place_tables() -> list[tuple[str, str]]:
+    """For each place of a longer decomposition, the ``translate`` arguments that give its character or nothing."""
+    _, _, multi = _translation_table()
+    parts = {ch: normalize_text(ch) for ch in multi}
+    tables = []
+    for k in range(max(map(len, parts.values()))):
+        longer = [ch for ch in multi if len(parts[ch]) > k]
+        shorter = [ch for ch in multi if len(parts[ch]) <= k]
+        tables.append(("".join(longer + shorter), "".join(parts[ch][k] for ch in longer)))
+    return tables
+
+
 def normalize_key(col: Column | str) -> Column:
     """JVM-side key normalisation; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    matching, replacement, _ = _translation_table()
+    matching, replacement, multi = _translation_table()
     no_spaces = F.replace(c, F.lit(" "), F.lit(""))
     folded = F.translate(no_spaces, matching, replacement)
-    return F.regexp_replace(folded, r"\p{Mn}", "")
+    several = "[\uac00-\ud7a3" + "".join(ch for ch in multi if not "\uac00" <= ch <= "\ud7a3") + "]"
 
+    def apart(ch: Column) -> Column:
+        return F.when(ch.rlike(several), F.concat(*[F.translate(ch, *t) for t in _place_tables()])).otherwise(ch)
 
-@F.pandas_udf(T.StringType())
-def _normalize_exact(s: pd.Series) -> pd.Series:
-    return s.map(normalize_text, na_action="ignore")
-
-
-def normalize_key_exact(col: Column | str) -> Column:
-    """Full-Unicode normalisation in an Arrow UDF, for scripts ``translate`` cannot fold."""
-    c = F.col(col) if isinstance(col, str) else col
-    ship_package(SparkSession.getActiveSession())
-    return _normalize_exact(c)
+    whole = F.when(folded.rlike(several), F.array_join(F.transform(F.split(folded, ""), apart), "")).otherwise(folded)
+    return F.regexp_replace(whole, r"\p{Mn}", "")

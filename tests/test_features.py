@@ -88,3 +88,10 @@ def test_regression_equals_sweep_without_penalty(spark, sf_small):
         assert reg[split][0] == sweep[split][0]
         assert reg[split][1] == pytest.approx(sweep[split][1], abs=2e-5)
         assert reg[split][2] == pytest.approx(sweep[split][2], abs=2e-5)
+
+
+def test_normalize_key_takes_composed_characters_apart(spark):
+    from caudal.functions import normalize_key, normalize_text
+    words = ["한강 댐", "각é", "\u09cb\u0995\u09cc", "\U0001d15e x", "", "한" * 50, None]
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "i int, w string")
+    assert [r[0] for r in df.orderBy("i").select(normalize_key("w")).collect()] == [normalize_text(w) for w in words]
