@@ -10,10 +10,16 @@ scalar subquery, evaluated once.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def distinct_levels(df: DataFrame, col: str, max_levels: int | None = None) -> list:
     """Sorted distinct non-null values of a categorical column.
 
@@ -32,12 +38,18 @@ def one_hot(df: DataFrame, col: str, levels: Sequence | None = None,
     """Append one 0/1 integer column ``<prefix>_<level>`` per level, in level order.
 
     A null value gives zeros in every flag. Levels come from the data unless
-    given; values are compared exactly.
+    given; values are compared exactly. Spark's column names ignore case: a flag
+    whose name is taken gets ``_2``, ``_3`` and so on at its end.
     """
     if levels is None:
         levels = distinct_levels(df, col, max_levels)
     prefix = prefix or col
-    flags = [F.col(col).eqNullSafe(F.lit(v)).cast("int").alias(f"{prefix}_{v}") for v in levels]
+    taken, flags = {c.lower() for c in df.columns}, []
+    for level in levels:
+        names = chain([f"{prefix}_{level}"], (f"{prefix}_{level}_{i}" for i in count(2)))
+        name = next(n for n in names if n.lower() not in taken)
+        taken.add(name.lower())
+        flags.append(F.col(col).eqNullSafe(F.lit(level)).cast("int").alias(name))
     out = df.select("*", *flags)
     return out.drop(col) if drop else out
 
@@ -49,8 +61,8 @@ def min_max_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float
     column) reaches the driver. The bounds are plain parameters, so a scoring
     table can be scaled with the bounds of its training table.
     """
-    row = df.agg(*[F.min(c).cast("double").alias(f"min_{i}") for i, c in enumerate(cols)],
-                 *[F.max(c).cast("double").alias(f"max_{i}") for i, c in enumerate(cols)]).first()
+    row = df.agg(*[F.min(column(c)).cast("double").alias(f"min_{i}") for i, c in enumerate(cols)],
+                 *[F.max(column(c)).cast("double").alias(f"max_{i}") for i, c in enumerate(cols)]).first()
     return {c: (row[f"min_{i}"], row[f"max_{i}"]) for i, c in enumerate(cols)}
 
 
@@ -62,7 +74,7 @@ def min_max_scale(df: DataFrame, cols: Sequence[str],
     out = {}
     for c in cols:
         lo, hi = bounds[c]
-        x = F.col(c).cast("double")
+        x = column(c).cast("double")
         if lo is None or hi is None:
             out[c] = F.lit(None).cast("double")
         elif hi == lo:

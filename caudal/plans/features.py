@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caudal.functions import calendar_columns
-from caudal.operators.features import min_max_scale, one_hot
+from caudal.operators.features import column, min_max_scale, one_hot
 from caudal.operators.fill import backward_fill, fill_gaps, forward_fill
 from caudal.operators.joins import broadcast_checked
 from caudal.plans.climate import daily_climate
@@ -111,7 +111,7 @@ def reference_layout(regional_with_flags: DataFrame) -> DataFrame:
     The year column takes the feed's accented name, ``Año``.
     """
     cols = [c for c in regional_with_flags.columns if c not in ("Fecha", "RegionHidrologica")]
-    return regional_with_flags.select(*[F.col(c).alias("Año") if c == "Anio" else F.col(c) for c in cols])
+    return regional_with_flags.select(*[column(c).alias("Año") if c == "Anio" else column(c) for c in cols])
 
 
 def conformed_detail(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caudal.operators.features import one_hot
+from caudal.operators.features import min_max_scale, one_hot
 from caudal.operators.tsqr import triangular_factor
 from caudal.plans import analysis, features
 from caudal.plans.features import build_regional
@@ -56,6 +56,14 @@ def test_more_than_a_thousand_levels_get_their_flags(spark):
     assert len(out.columns) == 1002
 
 
+def test_levels_differing_in_case_or_holding_dots_are_flagged_and_scaled(spark):
+    levels = ["NORTE", "Norte", "S. Este"]
+    flagged = one_hot(spark.createDataFrame([(r,) for r in levels], "r string"), "r")
+    assert flagged.columns == ["r", "r_NORTE", "r_Norte_2", "r_S. Este"]
+    rows = min_max_scale(flagged, flagged.columns[1:]).collect()
+    assert {r[0]: tuple(r)[1:] for r in rows} == {"NORTE": (1, 0, 0), "Norte": (0, 1, 0), "S. Este": (0, 0, 1)}
+
+
 def test_only_one_strict_json_value_is_a_usable_body(spark):
     good = '{"header": {"code": 200}, "data": []}'
     bodies = [good, good.replace('"', "'"), good + " x", good + "," + good, good[:-1], "", None]
