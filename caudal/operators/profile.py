@@ -5,10 +5,9 @@ Statistics of many columns are computed in one aggregate over the wide table
 with ``inline``, instead of one pass per column.
 
 Exact quantiles interpolate at position ``(n - 1) q`` of the sorted values
-(:func:`caudal.operators.quantiles.group_quantiles`: Spark's ``percentile``
-while groups are bounded, distributed refinement beyond). The ``approx=True``
-variants use ``percentile_approx`` (a bounded summary with rank error at most
-``n / accuracy``) in one pass.
+(:func:`caudal.operators.quantiles.group_quantiles`, which spreads each group
+over the cluster). The ``approx=True`` variants use ``percentile_approx`` (a
+bounded summary with rank error at most ``n / accuracy``) in one pass.
 """
 
 from __future__ import annotations
@@ -187,8 +186,8 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], approx: bool = False)
         rows = rows.where(F.col(b).isNotNull())
     rows = rows.select(*by, F.col(col).cast("double").alias(col))
     if not approx:
-        # The observations feed the group count, the quantiles and the whisker
-        # pass; writing them once avoids recomputing their plan per pass.
+        # The observations feed the quantiles and the whisker pass; writing
+        # them once avoids recomputing their plan per pass.
         rows = materialize(rows)
     if approx:
         q = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quantiles(F.col(col).cast("double"), True).alias("q"))
