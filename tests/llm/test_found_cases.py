@@ -46,6 +46,19 @@ def test_repeated_passages_are_found_and_clean_texts_are_not(spark):
     assert (exact["first_word"], exact["end_word"], exact["source_first"], exact["source_end"]) == (0, 70, 120, 190)
 
 
+def passages_of(spark, rows):
+    """(doc_id, source_id), then first_word and source_first, of each repeated passage."""
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    return {(r["doc_id"], r["source_id"], r["first_word"], r["source_first"]) for r in found}
+
+
+def test_passages_in_another_order_or_further_apart_are_found(spark):
+    one, two = prose(50, 60), prose(51, 60)
+    rows = [(1, f"{one} {two}"), (2, f"{two} {one}"), (3, f"{prose(52, 80)} {prose(53, 60)} {prose(54, 500)} {prose(55, 60)}"),
+            (4, f"{prose(53, 60)} {prose(55, 60)} {prose(56, 80)}")]
+    assert passages_of(spark, rows) == {(2, 1, 0, 60), (2, 1, 60, 0), (4, 3, 0, 80), (4, 3, 60, 640)}
+
+
 def test_reordered_benchmark_passages_are_caught(spark):
     item = prose(60, 40)
     w = item.split(" ")
