@@ -59,6 +59,15 @@ def test_passages_in_another_order_or_further_apart_are_found(spark):
     assert passages_of(spark, rows) == {(2, 1, 0, 60), (2, 1, 60, 0), (4, 3, 0, 80), (4, 3, 60, 640)}
 
 
+def test_passages_with_words_inserted_are_found(spark):
+    rows = []
+    for i, (n, more) in enumerate(((50, 2), (84, 10))):
+        w = prose(60 + i, n).split(" ")
+        rows += [(2 * i, f"{prose(70 + i)} {' '.join(w)} {prose(80 + i)}"),
+                 (2 * i + 1, f"{prose(90 + i)} {' '.join(w[:n // 2])} {prose(100 + i, more)} {' '.join(w[n // 2:])} {prose(110 + i)}")]
+    assert passages_of(spark, rows) == {(1, 0, 120, 120), (3, 2, 120, 120)}
+
+
 def test_reordered_benchmark_passages_are_caught(spark):
     item = prose(60, 40)
     w = item.split(" ")
