@@ -22,6 +22,8 @@ from caudal.llm.common import documents, id_and_text
 
 WITHIN = 40
 THRESHOLD = 0.5
+#: What stands between the items of a list: marks, white space, short numbers, "and" or "or".
+BETWEEN_ITEMS = r"^(?:[^\p{L}\p{N}]|(?<![\p{L}\p{N}])(?:and|or|[0-9]{1,3})(?![\p{L}\p{N}]))*+$"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class Kind:
 
     ``needs`` is a pattern without which no match exists; it is cheap to test.
     ``prior`` is the score of a confirmed match; ``boost`` is added if a word
-    of ``context`` stands up to WITHIN characters before it.
+    of ``context`` stands up to WITHIN characters before it, or before the first
+    of the matches it is listed with.
     """
 
     name: str
@@ -98,18 +101,23 @@ def _spans(text: Column, kind: Kind) -> Column:
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["part"])
         end = start + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.array_append(done["found"], F.struct(
-            start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-            F.substring(pair["part"], -WITHIN, WITHIN).alias("before"))).alias("found"))
-
-    none = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
+        before, named = F.lit(""), F.lit(False)
+        if kind.context:
+            before = F.right(F.concat(done["before"], pair["part"]), F.lit(WITHIN))
+            named = before.rlike(kind.context) | (done["named"] & pair["part"].rlike(BETWEEN_ITEMS))
+            before = F.right(F.concat(before, pair["match"]), F.lit(WITHIN))
+        return F.struct(end.alias("at"), before.alias("before"), named.alias("named"), F.array_append(
+            done["found"], F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"),
+                                    named.alias("named"))).alias("found"))
+
+    none = F.array().cast("array<struct<start:int,end:int,match:string,named:boolean>>")
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("named"), none.alias("found"))
     pairs = F.filter(F.arrays_zip(parts.alias("part"), matches.alias("match")), lambda p: p["match"].isNotNull())
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    placed = F.aggregate(pairs, first, step, lambda done: done["found"])
     good = F.filter(placed, lambda m: _confirmed(kind.name, m["match"]))
     scored = F.transform(good, lambda m: F.struct(
         m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind.name).alias("kind"),
-        (F.lit(kind.prior) + (F.when(m["before"].rlike(kind.context), kind.boost).otherwise(0.0)
-                              if kind.context else F.lit(0.0))).alias("score")))
+        (F.lit(kind.prior) + F.when(m["named"], kind.boost).otherwise(0.0)).alias("score")))
     return F.when(text.rlike(kind.needs), F.filter(scored, lambda m: m["score"] >= THRESHOLD)).otherwise(empty)
 
 

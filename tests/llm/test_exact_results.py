@@ -156,11 +156,23 @@ def test_checksums_and_context_add_kinds_and_masks_hide_them(spark):
             (4, None), (5, "x@y.org!")]
     docs = documents(spark, rows)
     spans = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
-    assert spans == {1: "secret:9:49", 2: "iban:5:32", 3: "", 4: "", 5: "email:0:7"}
+    assert spans == {1: "secret:9:49,secret:51:91", 2: "iban:5:32", 3: "", 4: "", 5: "email:0:7"}
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in masked.collect()} == {
-        1: f'token = "[SECRET]" {key}', 2: "IBAN [IBAN]", 3: rows[2][1], 4: None, 5: "[EMAIL]!"}
+        1: 'token = "[SECRET]" [SECRET]', 2: "IBAN [IBAN]", 3: rows[2][1], 4: None, 5: "[EMAIL]!"}
+
+
+def test_one_context_word_names_all_keys_of_a_list(spark):
+    # Invented keys.
+    keys = [hashlib.sha1(bytes([i])).hexdigest() for i in range(4)]
+    rows = [(1, "API keys:\n" + "\n".join(f"- {k}" for k in keys)), (2, "API keys: {}, {} and {}; 4. {}".format(*keys)),
+            (3, f"token {keys[0]} was used by the build of commit {keys[1]}, {keys[2]}"), (4, " ".join(keys)),
+            (5, f"{keys[0][:32]} password {keys[1][:32]} x {keys[2]}")]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(documents(spark, rows)).collect()}
+    assert masked == {1: "API keys:" + "\n- [SECRET]" * 4, 2: "API keys: [SECRET], [SECRET] and [SECRET]; 4. [SECRET]",
+                      3: rows[2][1].replace(keys[0], "[SECRET]"), 4: rows[3][1],
+                      5: f"{keys[0][:32]} password [SECRET] x {keys[2]}"}
 
 
 def test_word_wise_encoding_equals_encoding_whole_texts(spark):
