@@ -68,6 +68,14 @@ def test_passages_with_words_inserted_are_found(spark):
     assert passages_of(spark, rows) == {(1, 0, 120, 120), (3, 2, 120, 120)}
 
 
+def test_earlier_quotes_do_not_hide_a_repeated_passage(spark):
+    w = prose(120, 60)[:-1].split(" ")
+    rows = [(i, f"{prose(130 + i)} {' '.join(w[i:i + 40])} {prose(160 + i)}") for i in range(20)]
+    rows += [(i, f"{prose(130 + i)} {' '.join(w)} {prose(160 + i)}") for i in (20, 21, 22)]
+    found = passages_of(spark, rows)
+    assert {(r[0], r[2]) for r in found} == {(21, 120), (22, 120)} and (21, 20, 120, 120) in found
+
+
 def test_reordered_benchmark_passages_are_caught(spark):
     item = prose(60, 40)
     w = item.split(" ")
