@@ -14,12 +14,14 @@ from __future__ import annotations
 from itertools import accumulate, combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caudal.llm.common import documents, id_and_text, map_texts, written
 from caudal.llm.components import connected_components
+from caudal.llm.filters import bitmap, marked
 from caudal.workers import ship_package
 
 SHINGLE_WORDS = 4
@@ -159,17 +161,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each near-duplicate group left, and one row for each id.
+    """``docs`` with only the smallest doc_id of each near-duplicate group left.
 
-    All columns stay as they are. Rows without an id cannot be told apart and all stay.
+    All columns stay as they are. Of rows equal in id and fingerprint one stays, so
+    different texts under one id are judged each by itself. Rows without an id cannot be told
+    apart and all stay.
+
+    Only rows whose id may have to go are shuffled. A filter of fixed size finds them;
+    should a corpus outgrow it, more rows are shuffled and the result is the same.
     """
-    groups = written(near_duplicates(docs, shingle_words, max_distance), "groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(others, "doc_id", "left_anti")
-    rows = left.join(repeated, "doc_id", "left_anti").unionByName(
-        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return rows.select([F.col(f"`{c}`") for c in docs.columns])
+    spark = docs.sparkSession
+    groups = written(near_duplicates(docs, shingle_words, max_distance), "groups").where("doc_id IS NOT NULL")
+    key = [F.col("doc_id").alias("id"), F.conv("fingerprint", 16, -10).cast("long").alias("print")]
+    dropped = groups.where("doc_id <> component_id").select(*key).distinct()
+    repeated = groups.where("doc_id = component_id").groupBy(*key).count().where("count > 1").select("id")
+    bits = spark.sparkContext.broadcast(bitmap(dropped.select("id").unionAll(repeated)))
+
+    @F.pandas_udf("boolean")
+    def may_go(hashes: pd.Series) -> pd.Series:
+        return pd.Series(marked(bits.value, hashes.to_numpy()))
+
+    @F.pandas_udf("long")
+    def print_of(texts: pd.Series) -> pd.Series:
+        values = np.array([fingerprint(t, shingle_words) for t in texts.fillna("")], np.uint64)
+        return pd.Series(values.view(np.int64))
+
+    doubtful = F.col("doc_id").isNotNull() & may_go(F.xxhash64(F.col("doc_id").cast("long")))
+    told = docs.withColumn("_doubtful", doubtful)
+    judged = told.where("_doubtful").withColumn("_print", print_of(F.col("text").cast("string")))
+    # The merge hint keeps the dropped ids, whose number grows with the corpus, from being broadcast.
+    left = judged.join(dropped.hint("merge"), (judged["doc_id"] == dropped["id"]) & (judged["_print"] == dropped["print"]),
+                       "left_anti").dropDuplicates(["doc_id", "_print"])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return told.where("NOT _doubtful").select(columns).unionAll(left.select(columns))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -169,3 +169,9 @@ def test_empty_tables_give_empty_results(spark):
                personal_data.find_personal_data(none), byte_bpe.round_trip(none, ranks),
                line_quality.retention(none, line_quality.ALL_CONTENT))
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_different_texts_under_one_id_are_judged_each_by_itself(spark):
+    rows = [(1, prose(1)), (5, prose(1)), (5, prose(2)), (6, prose(3)), (6, prose(3))]
+    left = simhash.one_of_each_group(documents(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, left)) == sorted([(1, prose(1)), (5, prose(2)), (6, prose(3))])
