@@ -11,6 +11,7 @@ with their counts over the whole corpus.
 from __future__ import annotations
 
 import json
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,9 +29,9 @@ from caudal.llm.byte_bpe import _CUT, SPLIT_PATTERN
 from caudal.llm.common import documents, id_and_text, slices, tokenizer_file, written
 from caudal.workers import ship_package
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Words whose alignment a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 _BLOCKS = ("block long, doc_ids array<long>, sizes array<int>, numbers binary, groups binary, counts binary, "
            "links binary, pairs binary, others array<long>, documents array<int>, exact array<int>, exact_documents array<int>")
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
@@ -81,8 +82,8 @@ class Aligner:
             whole = b"".join(map(self.bytes_b.__getitem__, b)) == data
             self.known[word] = self._align(a, b) if whole else None
 
-    def _align(self, a: list[int], b: list[int]) -> tuple[str, int, int, int, list[int]]:
-        """Groups as text, the number of tokens of each kind and of groups, and the links (a << 32 | b)."""
+    def _align(self, a: list[int], b: list[int]) -> tuple[str, int, int, int, bytes]:
+        """Groups as text, the number of tokens of each kind and of groups, and the links (a << 32 | b, 8 bytes each)."""
         i = j = start_a = start_b = 0
         end_a, end_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
         groups, links = [], []
@@ -93,7 +94,7 @@ class Aligner:
                 groups.append(",".join(map(str, a[start_a:i + 1])) + "|" + ",".join(map(str, b[start_b:j + 1])))
                 start_a, start_b = i + 1, j + 1
                 if start_a == len(a):
-                    return ";".join(groups), len(a), len(b), len(groups), links
+                    return ";".join(groups), len(a), len(b), len(groups), struct.pack(f"<{len(links)}q", *links)
             if both or end_a < end_b:
                 i += 1
                 next_a = len(self.bytes_a[a[i]])
@@ -144,11 +145,11 @@ class _Block:
         aligner.learn(list(self.number))
         words = [aligner.known[w] for w in self.number]
         changed = np.array([w is None for w in words], bool)
-        words = [w or ("", 0, 0, 0, []) for w in words]
+        words = [w or ("", 0, 0, 0, b"") for w in words]
         texts = [t[:0] if changed[t].any() else t for t in self.texts]
-        size = np.array([len(w[4]) for w in words], np.int64)
+        size = np.array([len(w[4]) // 8 for w in words], np.int64)
         start = np.cumsum(size) - size
-        pairs, links = np.unique(np.array([p for w in words for p in w[4]], np.int64), return_inverse=True)
+        pairs, links = np.unique(np.frombuffer(b"".join(w[4] for w in words), "<i8"), return_inverse=True)
         held = np.zeros(len(pairs), np.int64)
         for text in texts:
             used = np.unique(text)
@@ -160,7 +161,7 @@ class _Block:
             (xxhash.xxh3_64_intdigest(name) >> 1, pa.int64()), (self.ids, pa.list_(pa.int64())),
             ([len(t) for t in texts], pa.list_(pa.int32())), (_pack(np.concatenate(texts)), pa.binary()),
             (_pack("\n".join(w[0] for w in words).encode()), pa.binary()),
-            (_pack(np.array([(w[1], w[2], w[3], len(w[4])) for w in words], np.int32)), pa.binary()),
+            (_pack(np.array([(w[1], w[2], w[3], len(w[4]) // 8) for w in words], np.int32)), pa.binary()),
             (_pack(links.astype(np.int32)), pa.binary()), (_pack(pairs), pa.binary()),
             (pairs[other], pa.list_(pa.int64())), (held[other], pa.list_(pa.int32())),
             (None, pa.list_(pa.int32())), (None, pa.list_(pa.int32()))]], names=[c.split()[0] for c in _BLOCKS.split(", ")])
