@@ -68,7 +68,10 @@ def min_max_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float
 
 def min_max_scale(df: DataFrame, cols: Sequence[str],
                   bounds: Mapping[str, tuple] | None = None) -> DataFrame:
-    """``(x - min) / (max - min)`` as a double; a constant column gives 0, null stays null."""
+    """``(x - min) / (max - min)`` as a double; null stays null.
+
+    If the bounds are equal the result is ``x - min``: 0 in the table they were fitted on.
+    """
     if bounds is None:
         bounds = min_max_bounds(df, cols)
     out = {}
@@ -78,7 +81,7 @@ def min_max_scale(df: DataFrame, cols: Sequence[str],
         if lo is None or hi is None:
             out[c] = F.lit(None).cast("double")
         elif hi == lo:
-            out[c] = F.when(x.isNull(), None).otherwise(F.lit(0.0))
+            out[c] = x - F.lit(float(lo))
         else:
             out[c] = (x - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
     return df.withColumns(out)

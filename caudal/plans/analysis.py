@@ -20,7 +20,7 @@ from caudal.operators.inference import granger_tests, granger_verdict, variance_
 from caudal.operators.profile import (box_stats, describe_categorical, describe_numeric, downsample_monthly,
                                       head_rows, iqr_outliers, kernel_density, null_profile, pair_density,
                                       value_counts)
-from caudal.plans.climate import ingest_climate_index
+from caudal.plans.climate import monthly_climate
 from caudal.plans.features import (REGIONAL_MEASURES, conformed_detail, conformed_regional)
 from caudal.plans.feeds import (STORAGE_CLEAN_COLUMNS, clean_inflow_feed, clean_reservoir_directory,
                                 clean_storage_feed, current_storage)
@@ -43,7 +43,7 @@ VIF_NAMES = [c for c in REGIONAL_NAMES if c != VOLUME]
 def profile_feeds_numeric(spark: SparkSession, source_dir: str, approx: bool = False) -> DataFrame:
     """count, mean, std, min, quartiles and max of every numeric column of the three feeds."""
     parts = [
-        describe_numeric(ingest_climate_index(spark, source_dir), CLIMATE, approx, "climate"),
+        describe_numeric(monthly_climate(spark, source_dir), CLIMATE, approx, "climate"),
         describe_numeric(clean_storage_feed(spark, source_dir), STORAGE_MEASURES, approx, "storage"),
         describe_numeric(clean_inflow_feed(spark, source_dir), INFLOW_MEASURES, approx, "inflows"),
     ]
@@ -78,7 +78,7 @@ def category_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, non-null count and row count of every column of each cleansed feed."""
     parts = [
-        null_profile(ingest_climate_index(spark, source_dir), "climate"),
+        null_profile(monthly_climate(spark, source_dir), "climate"),
         null_profile(clean_storage_feed(spark, source_dir), "storage"),
         null_profile(clean_inflow_feed(spark, source_dir), "inflows"),
         null_profile(clean_reservoir_directory(spark, source_dir), "directory"),
@@ -121,7 +121,7 @@ def reservoir_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 def climate_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
     """ANOM additively and SST multiplicatively into trend, seasonal and residual."""
-    monthly = ingest_climate_index(spark, source_dir)
+    monthly = monthly_climate(spark, source_dir)
     return decompose(monthly, "Date", ["ANOM", "SST"], 12, {"ANOM": "additive", "SST": "multiplicative"})
 
 

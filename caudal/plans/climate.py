@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from caudal.functions import date_from_parts, map_values
 from caudal.operators.fill import upsample_daily
 from caudal.operators.latest import latest_by_key
+from caudal.sources.sinks import overwrite, read_back
 from caudal.sources.tables import read_feed
+from caudal.sources.zones import workspace, zone_path
 
 # Three-letter season codes and their middle month.
 SEASON_MONTH = {
@@ -86,19 +88,28 @@ def daily_from_monthly(monthly: DataFrame) -> DataFrame:
     return upsample_daily(monthly, "Date", ["SST", "ANOM"], out_col="Fecha")
 
 
-def ingest_climate_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleansed monthly climate index from the landed lines."""
+def monthly_climate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleansed monthly climate index, worked out from the landed lines."""
     return parse_climate_lines(read_feed(spark, source_dir, "climate_lines"))
 
 
+def ingest_climate_index(spark: SparkSession, source_dir: str, keep_raw: bool = True) -> DataFrame:
+    """Write the cleansed monthly index, and if wanted the landed lines as they are; return the index."""
+    base = workspace(spark, source_dir)
+    if keep_raw:
+        overwrite(read_feed(spark, source_dir, "climate_lines"), zone_path(base, "raw", "climate_lines"))
+    return read_back(spark, overwrite(monthly_climate(spark, source_dir), zone_path(base, "cleansed", "climate")))
+
+
 def validate_climate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined climate lines with their reason."""
-    return invalid_climate_lines(read_feed(spark, source_dir, "climate_lines"))
+    """Write the lines that cannot be parsed to quarantine, with their reason, and return them."""
+    path = zone_path(workspace(spark, source_dir), "quarantine", "climate_lines")
+    return read_back(spark, overwrite(invalid_climate_lines(read_feed(spark, source_dir, "climate_lines")), path))
 
 
 def daily_climate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The climate index made daily for joining to daily facts."""
-    return daily_from_monthly(ingest_climate_index(spark, source_dir))
+    return daily_from_monthly(monthly_climate(spark, source_dir))
 
 
 # Reference statements in DuckDB SQL over the landed lines, used by the tests.

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from caudal.functions import nan_to_null, not_contains_keep_null, not_equal_keep_null
 from caudal.operators.latest import latest_by_key
 from caudal.schemas import INFLOW_MEASURES, STORAGE_MEASURES
+from caudal.sources.sinks import overwrite, read_back
 from caudal.sources.tables import read_feed
+from caudal.sources.zones import workspace, zone_path
 
 DEFAULT_START = dt.date(2013, 1, 1)
 SUBTOTAL_MARK = "AGREGADO"
@@ -153,30 +155,23 @@ def clean_reservoir_directory(spark: SparkSession, source_dir: str,
     return clean_directory(read_feed(spark, source_dir, "reservoir_listing"), start, end or default_end())
 
 
-def storage_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current storage: one row per reservoir and day, latest publication winning."""
-    return current_storage(read_feed(spark, source_dir, "storage_daily"))
-
-
-def inflow_current_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current inflows: one row per river series and day, latest publication winning."""
-    return current_inflows(read_feed(spark, source_dir, "inflow_daily"))
-
-
 def validate_storage_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Storage rows downstream jobs cannot use, with the reason."""
-    return invalid_storage(read_feed(spark, source_dir, "storage_daily"))
+    """Write storage rows downstream jobs cannot use to quarantine, with the reason, and return them."""
+    path = zone_path(workspace(spark, source_dir), "quarantine", "storage")
+    return read_back(spark, overwrite(invalid_storage(read_feed(spark, source_dir, "storage_daily")), path))
 
 
 def validate_inflow_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Inflow rows downstream jobs cannot use, with the reason."""
-    return invalid_inflows(read_feed(spark, source_dir, "inflow_daily"))
+    """Write inflow rows downstream jobs cannot use to quarantine, with the reason, and return them."""
+    path = zone_path(workspace(spark, source_dir), "quarantine", "inflows")
+    return read_back(spark, overwrite(invalid_inflows(read_feed(spark, source_dir, "inflow_daily")), path))
 
 
 def inflow_range_extract(spark: SparkSession, source_dir: str,
                          start=dt.date(2013, 5, 1), end=dt.date(2025, 5, 1)) -> DataFrame:
-    """Raw inflow rows (all seven columns, nothing cleansed) with Fecha in [start, end]."""
-    return read_feed(spark, source_dir, "inflow_daily").where(in_range("Fecha", start, end))
+    """Write the raw inflow rows with Fecha in [start, end], nothing cleansed, to the raw zone and return them."""
+    rows = read_feed(spark, source_dir, "inflow_daily").where(in_range("Fecha", start, end))
+    return read_back(spark, overwrite(rows, zone_path(workspace(spark, source_dir), "raw", "inflow_extract")))
 
 
 # Reference statements of the feed queries in DuckDB SQL over the landed

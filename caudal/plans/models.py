@@ -8,10 +8,13 @@ models zone with MLlib's writers.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caudal.operators.evaluation import predict_linear, ridge_coefficients, roc_points, split_scores
@@ -22,6 +25,7 @@ SPLIT_DAY = dt.date(2025, 1, 1)
 TARGET = "VolumenUtilDiarioEnergia"
 REGRESSION_FEATURES = [c for c in REGIONAL_MEASURES if c != TARGET] + ["Dia", "Mes", "Anio"]
 SWEEP_PENALTIES = [0.0, 0.001, 0.01, 0.1, 1.0, 10.0]
+TREE_DEPTHS = (0, 2, 4, 6, 8, 10)
 SPILL_FEATURES = ["fill_ratio", "SST", "ANOM", "Mes"]
 
 
@@ -75,6 +79,37 @@ def regressor_parameter_sweep(spark: SparkSession, source_dir: str) -> DataFrame
     return sweep_penalties(scale_regional(conformed_regional(spark, source_dir)))
 
 
+def sweep_parameter(rows: DataFrame, estimator: Estimator, parameter: str, values: Sequence[float], features: Sequence[str],
+                    target: str = TARGET, label: str | None = None) -> DataFrame:
+    """Fit any MLlib regressor anew for each value of one of its parameters; train and test fit per value.
+
+    ``rows`` has the features, the target, the split, and RegionHidrologica and Fecha, by which the naive error is
+    ordered. They are prepared once and shared by all fits. Everything but ``parameter`` stays as the
+    ``estimator`` has it; ``label`` names the parameter in the result.
+    """
+    data = materialize(VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows).select(
+        "split", "RegionHidrologica", "Fecha", F.col(target).alias("_target"), "_features"))
+    train, param = data.where("split = 'train'"), estimator.getParam(parameter)
+    kind = type(estimator.getOrDefault(param)) if estimator.isDefined(param) else float
+    given = {estimator.getParam(k): v for k, v in (
+        ("featuresCol", "_features"), ("labelCol", "_target"), ("predictionCol", "prediction"))}
+    scored = None
+    for value in values:
+        model = estimator.fit(train, given | {param: kind(value)})
+        one = model.transform(data).drop("_features").withColumn("value", F.lit(float(value)))
+        scored = one if scored is None else scored.unionAll(one)
+    scores = split_scores(scored, "_target", "prediction", "split", ["train", "test"], "RegionHidrologica", "Fecha", by=["value"])
+    return scores.select(F.lit(label or parameter).alias("parameter"), "value", "split", "rows", "r2", "mase")
+
+
+def model_parameter_sweep(spark: SparkSession, source_dir: str, estimator: Estimator | None = None, parameter: str = "maxDepth",
+                          values: Sequence[float] = TREE_DEPTHS, label: str | None = "depth") -> DataFrame:
+    """Train and test fit of a regional storage model for each value of a parameter, by default a tree's depth."""
+    rows = with_split(complete_rows(conformed_regional(spark, source_dir), [TARGET, *REGRESSION_FEATURES]))
+    return sweep_parameter(rows, estimator or DecisionTreeRegressor(seed=1), parameter, values, REGRESSION_FEATURES,
+                           label=label)
+
+
 def spill_features(detail: DataFrame) -> DataFrame:
     """Label (spilled that day) and features (fill ratio, SST, ANOM, month) per detail row."""
     rows = complete_rows(detail, ["VertimientosEnergia", TARGET, "CapacidadUtilEnergia", "SST", "ANOM"])

@@ -19,7 +19,9 @@ from caudal import schemas
 from caudal.functions import normalize_key
 from caudal.operators.latest import latest_by_key
 from caudal.plans.feeds import clean_directory
+from caudal.sources.sinks import overwrite, read_back, replace_partitions
 from caudal.sources.tables import read_feed
+from caudal.sources.zones import materialize, workspace, zone_path
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
@@ -125,23 +127,34 @@ def site_per_code(resolved: DataFrame) -> DataFrame:
               .withColumn("_rank", F.when(F.col("match") == "name", 0).otherwise(1)))
     best = F.min(F.struct("_rank", "reservoir", "elementId", "latitude", "longitude")).alias("b")
     return ranked.groupBy("CodigoEmbalse").agg(best).select(
-        "CodigoEmbalse", F.col("b.latitude").alias("latitude"), F.col("b.longitude").alias("longitude"))
+        "CodigoEmbalse", *[F.col(f"b.{c}").alias(c) for c in ("latitude", "longitude", "elementId", "reservoir")])
 
 
-def ingest_site_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleansed site rows of every snapshot date."""
+def site_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleansed site rows of every snapshot date, worked out from the landed responses."""
     return parse_site_records(read_feed(spark, source_dir, "site_responses"))
 
 
+def ingest_site_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the site rows and raw responses by snapshot date, replacing only the dates processed; return the rows."""
+    base, responses = workspace(spark, source_dir), read_feed(spark, source_dir, "site_responses")
+    replace_partitions(responses, zone_path(base, "raw", "site_responses"), ["snapshot_date"])
+    rows = materialize(parse_site_records(responses))
+    replace_partitions(rows, zone_path(base, "cleansed", "sites"), ["snapshot_date"])
+    return rows
+
+
 def validate_site_responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined master-data responses with their reason."""
-    return invalid_responses(read_feed(spark, source_dir, "site_responses"))
+    """Write responses that cannot be used to quarantine, with their body and the reason, and return them."""
+    path = zone_path(workspace(spark, source_dir), "quarantine", "site_responses")
+    bad = invalid_responses(read_feed(spark, source_dir, "site_responses"), with_body=True)
+    return read_back(spark, overwrite(bad, path)).drop("body")
 
 
 def site_snapshot_as_of(spark: SparkSession, source_dir: str,
                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The site table as of a date: the whole latest snapshot not after it."""
-    return snapshot_as_of(ingest_site_snapshots(spark, source_dir), as_of)
+    return snapshot_as_of(site_records(spark, source_dir), as_of)
 
 
 def resolve_site_codes(spark: SparkSession, source_dir: str,
@@ -165,7 +178,7 @@ def unresolved_labels(sites: DataFrame, directory: DataFrame) -> DataFrame:
 
 def unresolved_site_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Site labels of each snapshot that resolve to no reservoir code."""
-    sites = ingest_site_snapshots(spark, source_dir)
+    sites = site_records(spark, source_dir)
     directory = clean_directory(read_feed(spark, source_dir, "reservoir_listing"))
     return unresolved_labels(sites, directory)
 
@@ -180,11 +193,14 @@ SELECT *, CASE
 FROM site_responses
 """
 
+USABLE_PAGES_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, page
+                                            ORDER BY fetched_at DESC, response_id DESC) AS rn
+               FROM (""" + _RESPONSES_SQL + """) WHERE reason IS NULL) WHERE rn = 1
+"""
+
 INGEST_SITE_SNAPSHOTS_SQL = """
-WITH r AS (""" + _RESPONSES_SQL + """),
-u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, page
-                                                  ORDER BY fetched_at DESC, response_id DESC) AS rn
-                     FROM r WHERE reason IS NULL) WHERE rn = 1),
+WITH u AS (""" + USABLE_PAGES_SQL + """),
 recs AS (SELECT snapshot_date, unnest(from_json(json_extract(body, '$.data'),
            '[{"elementId":"BIGINT","reservoir":"VARCHAR","latitude":"DOUBLE","longitude":"DOUBLE"}]')) AS rec
          FROM u)

@@ -20,8 +20,11 @@ from caudal.plans.sites import response_failure
 @pytest.mark.parametrize("job", [analysis.iqr_outliers_job, analysis.box_stats_job, features.detail_features])
 def test_a_rerun_in_the_same_session_sees_replaced_files(spark, sf_small, scratch, job):
     live, fresh = f"{scratch}/live", f"{scratch}/fresh"
-    shutil.copytree(sf_small, live)
-    shutil.copytree(sf_small, fresh)
+    for folder in (live, fresh):
+        # Only the content is copied: the given tables may be read-only.
+        os.mkdir(folder)
+        for name in os.listdir(sf_small):
+            shutil.copyfile(f"{sf_small}/{name}", f"{folder}/{name}")
     before = sorted(map(str, job(spark, live).collect()))
     half = spark.read.parquet(f"{sf_small}/storage_daily.parquet").where("pmod(hash(CodigoEmbalse), 2) = 0").toPandas()
     for folder in (live, fresh):

@@ -6,15 +6,15 @@ import datetime as dt
 
 import pytest
 
-from caudal.plans import climate, feeds
+from caudal.plans import climate, current, feeds
 from tests.compare import assert_same_rows
 
 CASES = [
     (feeds.clean_storage_feed, feeds.CLEAN_STORAGE_FEED_SQL),
     (feeds.clean_inflow_feed, feeds.CLEAN_INFLOW_FEED_SQL),
     (feeds.clean_reservoir_directory, feeds.CLEAN_RESERVOIR_DIRECTORY_SQL),
-    (feeds.storage_current_upsert, feeds.STORAGE_CURRENT_UPSERT_SQL),
-    (feeds.inflow_current_upsert, feeds.INFLOW_CURRENT_UPSERT_SQL),
+    (current.storage_current_upsert, feeds.STORAGE_CURRENT_UPSERT_SQL),
+    (current.inflow_current_upsert, feeds.INFLOW_CURRENT_UPSERT_SQL),
     (feeds.validate_storage_feed, feeds.VALIDATE_STORAGE_FEED_SQL),
     (feeds.validate_inflow_feed, feeds.VALIDATE_INFLOW_FEED_SQL),
     (feeds.inflow_range_extract, feeds.INFLOW_RANGE_EXTRACT_SQL),

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from caudal.plans import analysis, features, feeds, forecasts
+from caudal.plans import analysis, current, features, forecasts
 
 
 def _plan(df) -> str:
@@ -17,7 +17,7 @@ def _plan(df) -> str:
 
 JOBS = [features.detail_features, features.regional_features, features.fill_inflow_gaps,
         analysis.detail_rolling_correlation, analysis.regional_correlation_matrix, forecasts.forecast_errors,
-        feeds.storage_current_upsert]
+        current.storage_current_upsert]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
