@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from caudal.operators.features import min_max_bounds, min_max_scale
 from caudal.plans.climate import INGEST_CLIMATE_INDEX_SQL, monthly_climate
@@ -49,6 +49,30 @@ def monthly_by_region(storage: DataFrame, inflows: DataFrame, monthly: DataFrame
                          F.month("month").alias("Mes"), F.year("month").alias("Anio"))
 
 
+def energy_balance(storage: DataFrame, inflows: DataFrame) -> DataFrame:
+    """Energy that each region's reservoirs released per month: inflow less spills and the growth of storage.
+
+    Each known volume counts its difference from the same reservoir's one before, however long ago and in whatever
+    region, so the differences of a reservoir add up to its whole change. Rows without a region are left out.
+    """
+    before = F.last("VolumenUtilDiarioEnergia", ignorenulls=True).over(
+        Window.partitionBy("CodigoEmbalse").orderBy("Fecha").rowsBetween(Window.unboundedPreceding, -1))
+    month = F.trunc("Fecha", "month").alias("month")
+    held = (storage.where(F.col(REGION).isNotNull()).withColumn("_grown", F.col("VolumenUtilDiarioEnergia") - before)
+            .groupBy(month, REGION).agg(F.coalesce(F.sum("VertimientosEnergia"), F.lit(0.0)).alias("spills"),
+                                        F.sum("_grown").alias("storage_change")))
+    came = inflows.where(F.col(REGION).isNotNull()).groupBy(month, REGION).agg(F.sum("AportesHidricosEnergia").alias("inflow"))
+    return held.join(came, ["month", REGION], "left").select(
+        F.col("month").alias("Fecha"), REGION, "inflow", "spills", "storage_change",
+        (F.col("inflow") - F.col("spills") - F.col("storage_change")).alias("released"))
+
+
+def regional_energy_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inflow, spills, change in storage and released energy per region and month."""
+    return energy_balance(current_storage(read_feed(spark, source_dir, "storage_daily")),
+                          fill_inflow_series(current_inflows(read_feed(spark, source_dir, "inflow_daily"))))
+
+
 def regional_monthly_features(spark: SparkSession, source_dir: str, aggregations: Mapping[str, str] | None = None) -> DataFrame:
     """Write the monthly regional table, replacing its earlier version, and return it."""
     table = monthly_by_region(current_storage(read_feed(spark, source_dir, "storage_daily")),
@@ -109,3 +133,16 @@ WITH d AS (SELECT *, CASE WHEN Fecha < DATE '2024-01-01' THEN 'train' WHEN Fecha
                           ELSE 'test' END AS split FROM ({DETAIL_FEATURES_SQL}))
 SELECT {', '.join(_trained(c) if c in DETAIL_SCALED else c for c in DETAIL_COLUMNS)}, split FROM d
 """
+
+REGIONAL_ENERGY_BALANCE_SQL = f"""
+WITH s AS (SELECT * FROM ({STORAGE_CURRENT_UPSERT_SQL}) WHERE RegionHidrologica IS NOT NULL),
+d AS (SELECT Fecha, CodigoEmbalse, VolumenUtilDiarioEnergia - lag(VolumenUtilDiarioEnergia) OVER (
+               PARTITION BY CodigoEmbalse ORDER BY Fecha) AS grown FROM s WHERE VolumenUtilDiarioEnergia IS NOT NULL),
+h AS (SELECT date_trunc('month', s.Fecha) AS m, RegionHidrologica AS r, coalesce(sum(VertimientosEnergia), 0) AS spills,
+             sum(grown) AS storage_change FROM s LEFT JOIN d USING (Fecha, CodigoEmbalse) GROUP BY ALL),
+i AS (SELECT date_trunc('month', Fecha) AS m, RegionHidrologica AS r, sum(AportesHidricosEnergia) AS inflow
+      FROM ({FILL_INFLOW_GAPS_SQL}) GROUP BY ALL)
+SELECT CAST(h.m AS DATE) AS Fecha, h.r AS RegionHidrologica, inflow, spills, storage_change,
+       inflow - spills - storage_change AS released
+FROM h LEFT JOIN i ON i.m = h.m AND i.r = h.r
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from caudal import schemas
 from caudal.functions import normalize_key
 from caudal.operators.latest import latest_by_key
+from caudal.operators.runs import number_runs
 from caudal.plans.feeds import clean_directory
 from caudal.sources.sinks import overwrite, read_back, replace_partitions
 from caudal.sources.tables import read_feed
@@ -183,6 +184,28 @@ def unresolved_site_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return unresolved_labels(sites, directory)
 
 
+def versions_over_time(sites: DataFrame) -> DataFrame:
+    """From when to when each site had which label and coordinates, over successive snapshots.
+
+    One row per version and unbroken run of snapshots that hold it; ``valid_to`` is the date of the first
+    snapshot without it, null if the last one still has it. Repeated records count once.
+    """
+    version = ["elementId", "reservoir", "latitude", "longitude"]
+    in_order = Window.orderBy("snapshot_date")
+    # One row per snapshot, so a single window over all of them is short.
+    dates = sites.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(in_order).alias("_number"), F.lead("snapshot_date").over(in_order).alias("_next"))
+    held = sites.select("snapshot_date", *version).distinct().join(F.broadcast(dates), "snapshot_date")
+    return number_runs(held, F.col("_number"), version, "_run").groupBy(*version, "_run").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max_by("_next", "_number").alias("valid_to"),
+        F.count("*").cast("int").alias("snapshots")).drop("_run")
+
+
+def site_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history of every site's label and coordinates."""
+    return versions_over_time(site_records(spark, source_dir))
+
+
 # Reference statements in DuckDB SQL over the landed tables, used by the tests.
 _RESPONSES_SQL = """
 SELECT *, CASE
@@ -241,3 +264,14 @@ WHERE k IS NULL OR (k NOT IN (SELECT strip_accents(replace(NombreEmbalse, ' ', '
                               WHERE NombreEmbalse IS NOT NULL)
                     AND k NOT IN (SELECT CodigoEmbalse FROM d))
 """
+
+SITE_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM (""" + INGEST_SITE_SNAPSHOTS_SQL + """)),
+d AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next
+      FROM (SELECT DISTINCT snapshot_date FROM s)),
+r AS (SELECT *, n - row_number() OVER (PARTITION BY elementId, reservoir, latitude, longitude ORDER BY n) AS run
+      FROM s JOIN d USING (snapshot_date))
+SELECT elementId, reservoir, latitude, longitude, min(snapshot_date) AS valid_from,
+       CASE WHEN max(n) < (SELECT max(n) FROM d) THEN max(next) END AS valid_to, CAST(count(*) AS INTEGER) AS snapshots
+FROM r GROUP BY elementId, reservoir, latitude, longitude, run
+"""
