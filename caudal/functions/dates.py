@@ -1,4 +1,4 @@
-"""Date helpers: building, parsing, formatting and splitting dates."""
+"""Date helpers: building and splitting dates."""
 
 from __future__ import annotations
 
@@ -18,22 +18,6 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str |
     return F.when(valid, F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def parse_date(col: Column | str, fmt: str | None = None, lenient: bool = False) -> Column:
-    """Text to date, ISO by default. Strict parsing raises on bad text under ANSI mode."""
-    c = _c(col)
-    if lenient:
-        return F.try_to_date(c, fmt) if fmt else F.try_to_date(c)
-    return F.to_date(c, fmt) if fmt else F.to_date(c)
-
-
-def format_date(col: Column | str, day_first_unpadded: bool = False) -> Column:
-    """ISO text, or an unpadded day-month-year label such as ``5-1-2020``."""
-    c = _c(col)
-    if day_first_unpadded:
-        return F.concat_ws("-", F.dayofmonth(c), F.month(c), F.year(c))
-    return F.date_format(c, "yyyy-MM-dd")
-
-
 def calendar_columns(col: Column | str = "Fecha", names=("Dia", "Mes", "Anio")) -> list[Column]:
     """Day of month, month and year of a date, as integer columns."""
     c = _c(col)

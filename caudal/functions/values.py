@@ -1,4 +1,4 @@
-"""Scalar column helpers: recoding, NaN handling, splitting and rounding."""
+"""Scalar column helpers: recoding, NaN handling and rounding."""
 
 from __future__ import annotations
 
@@ -25,11 +25,6 @@ def nan_to_null(col: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def split_to_int(col: Column | str, delimiter: str, index: int) -> Column:
-    """The ``index``-th (0-based) field of delimited text as an integer, null if absent."""
-    return F.split_part(_c(col), F.lit(delimiter), F.lit(index + 1)).try_cast("int")
-
-
 def round_half_even(col: Column | str, digits: int) -> Column:
     """Half-to-even rounding, as Python and NumPy round (Spark's ``round`` is half-up)."""
     return F.bround(_c(col), digits)

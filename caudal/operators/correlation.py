@@ -75,7 +75,7 @@ def tidy_correlations(matrix: DataFrame) -> DataFrame:
 
 def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_by: Sequence[str],
                         by: Sequence[str] = (), window: int = 30, names: Sequence[str] | None = None,
-                        chunk_rows: int = 100_000, method: str = "auto") -> DataFrame:
+                        chunk_rows: int = 100_000, method: str = "exact") -> DataFrame:
     """Trailing ``window``-row Pearson r of ``x`` with each predictor, per series.
 
     One row per input row and predictor: ``(*by, *order_by, predictor, r)``.
@@ -87,8 +87,7 @@ def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_
     ``method='running'`` takes window sums as differences of running sums
     (cost independent of the window, values offset by the series' first value;
     accuracy about 1e-8 in nearly constant windows), with constancy detected
-    exactly by counting value changes. ``'auto'`` uses the exact frame up to
-    64 rows and running sums beyond.
+    exactly by counting value changes. Choose it for long windows.
 
     With series keys the windows are partitioned by the keys. Without keys
     (one pooled series) the table is cut into chunks of ``chunk_rows``
@@ -96,8 +95,8 @@ def rolling_correlation(df: DataFrame, x: str, predictors: Sequence[str], order_
     it, so no window ever holds the whole table in one partition.
     """
     names = list(names or predictors)
-    if method == "auto":
-        method = "exact" if window <= 64 else "running"
+    if method not in ("exact", "running"):
+        raise ValueError(f"unknown method: {method}")
     if by:
         framed, part = df, list(by)
     else:

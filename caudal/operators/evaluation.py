@@ -42,16 +42,26 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, by: Sequence[
 
 
 def mase(df: DataFrame, label: str, prediction: str, order_by: Sequence[str], by: Sequence[str],
-         digits: int | None = 5) -> DataFrame:
+         digits: int | None = 5, scale_from: DataFrame | None = None) -> DataFrame:
     """Per group: n and MAE / max(mean |y[t] - y[t-1]|, eps), the one-step naive scale
-    of the group's own series in ``order_by`` order; null for fewer than two rows."""
+    of the group's own series in ``order_by`` order; null for fewer than two rows.
+
+    ``scale_from`` (columns ``by``, ``order_by`` and ``label``) takes the scale from another series, as the
+    textbook form does with the training series; a group without two rows there has no value.
+    """
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     rows = df.where(y.isNotNull() & p.isNotNull())
     w = Window.partitionBy(*by).orderBy(*order_by)
     step = F.abs(y - F.lag(y).over(w))
-    agg = rows.withColumn("_step", step).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.abs(y - p)).alias("mae"), F.avg("_step").alias("scale"))
-    value = F.when(F.col("n") >= 2, F.col("mae") / F.greatest(F.col("scale"), F.lit(EPSILON)))
+    errors = [F.count(F.lit(1)).alias("n"), F.avg(F.abs(y - p)).alias("mae")]
+    if scale_from is None:
+        agg = rows.withColumn("_step", step).groupBy(*by).agg(*errors, F.avg("_step").alias("scale"))
+        known = F.col("n") >= 2
+    else:
+        scales = (scale_from.where(y.isNotNull()).withColumn("_step", step).groupBy(*by).agg(F.avg("_step").alias("scale")))
+        agg = rows.groupBy(*by).agg(*errors).join(scales, list(by), "left")
+        known = F.col("scale").isNotNull()
+    value = F.when(known, F.col("mae") / F.greatest(F.col("scale"), F.lit(EPSILON)))
     value = F.bround(value, digits) if digits is not None else value
     return agg.select(*by, F.col("n").cast("long").alias("n"), value.alias("mase"))
 

@@ -29,7 +29,7 @@ SPREAD_MAX_BYTES = 1 << 30
 
 
 def spread_for_compute(df: DataFrame, keys, factor: int = 2, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Partition ``df`` into ``factor`` x the cluster's cores ahead of a CPU-heavy step.
+    """Partition ``df`` into at least ``factor`` x the cluster's cores ahead of a CPU-heavy step.
 
     For a CPU-heavy step on a small input (distinct values against a density
     grid, per-series solves, pair expansions), adaptive coalescing would pack
@@ -43,6 +43,7 @@ def spread_for_compute(df: DataFrame, keys, factor: int = 2, max_bytes: int = SP
     """
     n = max(1, df.sparkSession.sparkContext.defaultParallelism * factor)
     if keys:
-        return df.repartition(n, *keys)
+        # A session set up for large shuffles keeps its own, higher number.
+        return df.repartition(max(n, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return df.repartition(n) if int(str(estimate)) <= max_bytes else df

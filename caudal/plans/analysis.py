@@ -20,6 +20,7 @@ from caudal.operators.inference import granger_tests, granger_verdict, variance_
 from caudal.operators.profile import (box_stats, describe_categorical, describe_numeric, downsample_monthly,
                                       head_rows, iqr_outliers, kernel_density, null_profile, pair_density,
                                       value_counts)
+from caudal.operators.select import select_by_type, sort_by_score
 from caudal.plans.climate import monthly_climate
 from caudal.plans.features import (REGIONAL_MEASURES, conformed_detail, conformed_regional)
 from caudal.plans.feeds import (STORAGE_CLEAN_COLUMNS, clean_inflow_feed, clean_reservoir_directory,
@@ -42,11 +43,9 @@ VIF_NAMES = [c for c in REGIONAL_NAMES if c != VOLUME]
 
 def profile_feeds_numeric(spark: SparkSession, source_dir: str, approx: bool = False) -> DataFrame:
     """count, mean, std, min, quartiles and max of every numeric column of the three feeds."""
-    parts = [
-        describe_numeric(monthly_climate(spark, source_dir), CLIMATE, approx, "climate"),
-        describe_numeric(clean_storage_feed(spark, source_dir), STORAGE_MEASURES, approx, "storage"),
-        describe_numeric(clean_inflow_feed(spark, source_dir), INFLOW_MEASURES, approx, "inflows"),
-    ]
+    feeds = {"climate": monthly_climate, "storage": clean_storage_feed, "inflows": clean_inflow_feed}
+    cleansed = [(name, select_by_type(feed(spark, source_dir), ["numeric"])) for name, feed in feeds.items()]
+    parts = [describe_numeric(df, df.columns, approx, name) for name, df in cleansed]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -56,11 +55,9 @@ def profile_feeds_numeric_approx(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def _text_feeds(spark: SparkSession, source_dir: str):
-    return [
-        ("storage", clean_storage_feed(spark, source_dir), ["CodigoEmbalse", "RegionHidrologica"]),
-        ("inflows", clean_inflow_feed(spark, source_dir), ["CodigoSerieHidrologica", "RegionHidrologica"]),
-        ("directory", clean_reservoir_directory(spark, source_dir), ["CodigoEmbalse", "NombreEmbalse"]),
-    ]
+    feeds = {"storage": clean_storage_feed, "inflows": clean_inflow_feed, "directory": clean_reservoir_directory}
+    cleansed = [(name, select_by_type(feed(spark, source_dir), ["text"])) for name, feed in feeds.items()]
+    return [(name, df, df.columns) for name, df in cleansed]
 
 
 def profile_feeds_categorical(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,7 +149,8 @@ def detail_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame
 
 def tidy_feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The regional correlations ranked strongest first, without diagonal or undefined r."""
-    return tidy_correlations(regional_correlation_matrix(spark, source_dir))
+    ranked = tidy_correlations(regional_correlation_matrix(spark, source_dir))
+    return sort_by_score(ranked, "abs_r", ["variable_1", "variable_2"])
 
 
 def regional_cross_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -264,3 +264,35 @@ def test_group_quantiles_match_sorted_values(spark):
         assert n == len(values) and q == pytest.approx(np.quantile(values, probs), rel=1e-12)
     whole = group_quantiles(df, [], "v", [0.5]).first()
     assert (whole.n, whole.q) == (3547, [np.median([v for _, v in data if v is not None])])
+
+
+def test_quantiles_of_a_large_group_come_from_narrow_brackets(spark):
+    from caudal.operators.quantiles import WHOLE, group_quantiles
+    # Made-up values: a third are one number, so a bracket may end inside a long tie.
+    values = np.random.default_rng(4).normal(size=6 * WHOLE).round(3)
+    values[::3] = 0.25
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.5001, 0.75, 0.9999, 1.0]
+    found = group_quantiles(df, [], "v", probs).first()
+    assert found.n == len(values) and found.q == pytest.approx(np.quantile(values, probs), rel=1e-12)
+
+
+def test_approximate_profiles_stay_within_their_rank_error(spark):
+    from caudal.operators.profile import APPROX_ACCURACY, box_stats, describe_numeric, iqr_outliers
+    values = np.random.default_rng(5).exponential(size=30_000)
+    df = spark.createDataFrame([(i, "g", float(v)) for i, v in enumerate(values)], "i int, g string, v double")
+    box, summary = box_stats(df, "v", ["g"], approx=True).first(), describe_numeric(df, ["v"], approx=True).first()
+    slack = 1 / APPROX_ACCURACY + 1 / len(values)
+    for p, found in [(0.25, box.q1), (0.5, box.median), (0.75, box.q3), (0.25, summary.p25), (0.5, summary.p50), (0.75, summary.p75)]:
+        assert (values < found).mean() - slack <= p <= (values <= found).mean() + slack
+    above = box.q3 + 1.5 * (box.q3 - box.q1)
+    assert box.outliers == (values > above).sum() and box.upper_whisker == values[values <= above].max()
+    assert {r.i for r in iqr_outliers(df, ["v"], ["i"], approx=True).collect()} == set(np.flatnonzero(values > above).tolist())
+
+
+def test_scaled_error_can_take_its_scale_from_the_training_series(spark):
+    from caudal.operators.evaluation import mase
+    schema = "k string, t int, y double, p double"
+    test = spark.createDataFrame([("a", 10, 5.0, 7.0), ("a", 11, 5.0, 3.0), ("b", 10, 1.0, 2.0)], schema)
+    train = spark.createDataFrame([("a", 1, 1.0, None), ("a", 2, 5.0, None), ("a", 3, None, None), ("b", 1, 1.0, None)], schema)
+    assert sorted(map(tuple, mase(test, "y", "p", ["t"], ["k"], scale_from=train).collect())) == [("a", 2, 0.5), ("b", 1, None)]
