@@ -48,7 +48,8 @@ class Kind:
 KINDS = (
     Kind("email", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++", "@"),
     Kind("ip", r"[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)", r"[0-9]\.[0-9]"),
-    Kind("card", r"[0-9]([\x20-]?[0-9])++", r"[0-9]"),
+    # Only whole runs of digits that can be a card: a text full of short numbers has no matches to go through.
+    Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])", r"[0-9](?:[\x20-]?[0-9]){11}"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}",
          0.7, r"(?i)\b(iban|account|konto|cuenta|compte)\b", 0.3),

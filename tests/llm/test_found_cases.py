@@ -175,3 +175,23 @@ def test_different_texts_under_one_id_are_judged_each_by_itself(spark):
     rows = [(1, prose(1)), (5, prose(1)), (5, prose(2)), (6, prose(3)), (6, prose(3))]
     left = simhash.one_of_each_group(documents(spark, rows)).select("doc_id", "text").collect()
     assert sorted(map(tuple, left)) == sorted([(1, prose(1)), (5, prose(2)), (6, prose(3))])
+
+
+def test_short_benchmark_items_match_as_a_whole(spark):
+    docs = documents(spark, [(1, "well, the Blue-Green frog sat"), (2, "the green blue frog"), (3, "blue green frogs"), (4, None)])
+    items = spark.createDataFrame([(10, "blue green frog"), (11, "frog"), (12, ""), (13, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.coverage) for r in tiling.leaked_passages(docs, items).collect()}
+    assert found == {(1, 10, 1.0), (1, 11, 1.0), (2, 11, 1.0)}
+
+
+def test_a_text_full_of_short_numbers_takes_time_in_step_with_its_length(spark):
+    from time import perf_counter
+
+    def seconds(n):
+        docs = documents(spark, [(1, "12 a " * n + "4111 1111 1111 1111")])
+        begun = perf_counter()
+        assert personal_data.find_personal_data(docs).first().n_card == 1
+        return perf_counter() - begun
+
+    seconds(1000)
+    assert seconds(200_000) < 20 * max(1.0, seconds(20_000))
