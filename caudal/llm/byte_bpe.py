@@ -36,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A match of the pattern never spans a single space between two signs, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 BLOCK_BYTES = 32 << 20
+#: Text for each group of distinct words.
+BUCKET_BYTES = 64 << 20
 _BLOCKS = "block long, bucket int, doc_ids array<long>, sizes array<int>, numbers binary, words binary"
 
 
@@ -123,7 +125,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     """
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = id_and_text(docs)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # More texts hold more distinct words, so their groups grow in number, not in size.
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
     vocabulary = spark.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +174,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         return pa.table(columns | ({"bytes": pa.array([_bytes(i, token) for i in out], pa.binary())} if decoded else {}))
 
     # One shuffle carries the blocks; both their words and their texts are read from it.
-    blocks = id_and_text(docs).mapInArrow(cut, _BLOCKS).repartition("block")
+    blocks = docs.mapInArrow(cut, _BLOCKS).repartition("block")
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
