@@ -44,6 +44,10 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], min_match: int = MIN_MATCH):
         self.min_match = min_match
+        lengths = [len(words(t)) for _, t in items]
+        #: Items too short for a seed must stand in a text as a whole: their own length is the seed's.
+        self.short = [PassageIndex([item for item, n in zip(items, lengths) if n == size], size)
+                      for size in sorted({n for n in lengths if 0 < n < min_match})]
         split = [(i, words(t)) for i, t in items]
         split = [(i, w) for i, w in split if len(w) >= min_match]
         self.vocabulary = {w: k + 1 for k, w in enumerate(sorted({w for _, ws in split for w in ws}))}
@@ -117,7 +121,9 @@ class PassageIndex:
         return out
 
     def covered(self, texts: list[str], min_coverage: float) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text number, item number, words of the item, words marked, tiles) wherever the coverage suffices."""
+        """(text number, item id, words of the item, words marked, tiles) wherever the coverage suffices."""
+        for index in self.short:
+            yield from index.covered(texts, min_coverage)
         for t, item, seeds in self.matches(texts):
             size = len(self.codes[item])
             if len(np.unique((seeds[:, 1][:, None] + np.arange(self.min_match)).ravel())) < min_coverage * size:
@@ -125,7 +131,7 @@ class PassageIndex:
             tiles = self.tiles(seeds)
             marked = sum(n for _, _, n in tiles)
             if marked >= min_coverage * size:
-                yield t, item, size, marked, len(tiles)
+                yield t, self.ids[item], size, marked, len(tiles)
 
 
 def passage_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
@@ -148,7 +154,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     """A row for each document and benchmark item it covers to at least ``min_coverage``.
 
     Columns: doc_id, item_id, item_words, covered_words, n_tiles, coverage.
-    Items with fewer than ``min_match`` words are too short to match anything;
+    Items with fewer than ``min_match`` words match where they stand as a whole;
     null and empty texts cover nothing. A repeated row gives repeated results,
     repeated benchmark rows count once.
     """
@@ -161,7 +167,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
             columns = list(zip(*found)) or [()] * 5
             return pa.record_batch({
                 "doc_id": pa.array([ids[t].as_py() for t in columns[0]], pa.int64()),
-                "item_id": pa.array([index.ids[i] for i in columns[1]], pa.int64()),
+                "item_id": pa.array(columns[1], pa.int64()),
                 "item_words": pa.array(columns[2], pa.int32()), "covered_words": pa.array(columns[3], pa.int32()),
                 "n_tiles": pa.array(columns[4], pa.int32()),
                 "coverage": pa.array([m / n for n, m in zip(columns[2], columns[3])], pa.float64())})
