@@ -3,11 +3,13 @@
 A logistic regression over word pairs and triples assigns every paragraph to a
 family or to none. It is trained on notices with words left out and added,
 against ordinary paragraphs of the corpus, which also set how sure it must be to
-name a family. A comparison with the family's notices confirms the result.
+name a family. A comparison with what only this family's notices say confirms the
+result; without it nothing is reported.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -17,36 +19,54 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caudal.llm.common import documents, id_and_text, map_texts, words
 
-#: Usual notices of each licence family.
+#: Usual notices of each licence family: short forms, headers of source files and parts of the full texts.
 NOTICES = {
-    "apache": ("Licensed under the Apache License, Version 2.0",
+    "apache": ("Apache License", "Licensed under the Apache License, Version 2.0", "Released under the Apache 2.0 license",
                "You may not use this file except in compliance with the License",
-               "distributed under the License is distributed on an AS IS BASIS"),
-    "mit": ("Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "gpl": ("This work is licensed under the GNU General Public License, version 3",
-            "under the terms of the GNU General Public License as published by the Free Software Foundation",
-            "Licensed under the GPL v3"),
-    "lgpl": ("under the terms of the GNU Lesser General Public License", "Licensed under the LGPL v3"),
-    "agpl": ("under the terms of the GNU Affero General Public License", "Licensed under the AGPL v3"),
-    "bsd": ("Released under the BSD 3-Clause License", "Licensed under the BSD License",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-            "Licensed under the MPL 2.0"),
-    "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License",
-              "Licensed under CC BY 4.0"),
-    "cc-by-sa": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-                 "Licensed under CC BY-SA 4.0"),
-    "cc-by-nc": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-                 "Licensed under CC BY-NC 4.0"),
-    "cc-by-nd": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
-                 "Licensed under CC BY-ND 4.0"),
-    "cc0": ("To the extent possible under law, the author has waived all copyright and related rights",
-            "Dedicated to the public domain under CC0 1.0"),
+               "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+               "distributed under the License is distributed on an AS IS BASIS",
+               "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"),
+    "mit": ("MIT License", "Released under the MIT License", "Licensed under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "associated documentation files (the Software), to deal in the Software without restriction",
+            "this permission notice shall be included in all copies or substantial portions of the Software"),
+    "gpl": ("GNU General Public License", "GNU GPL", "Licensed under the GPL v3", "Released under the GPLv2",
+            "This work is licensed under the GNU General Public License, version 3",
+            "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "Licensed under the LGPL v3", "Released under the LGPLv3",
+             "This work is licensed under the GNU Lesser General Public License, version 3",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    "agpl": ("GNU Affero General Public License", "GNU AGPL", "Licensed under the AGPL v3", "Released under the AGPLv3",
+             "This work is licensed under the GNU Affero General Public License, version 3",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    "bsd": ("BSD License", "Released under the BSD 3-Clause License", "Licensed under the BSD License", "BSD-style license",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions"),
+    "mpl": ("Mozilla Public License", "Licensed under the MPL 2.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    "cc-by": ("Creative Commons Attribution 4.0", "Licensed under CC BY 4.0",
+              "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "Licensed under CC BY-SA 4.0",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "Licensed under CC BY-NC 4.0",
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives", "Licensed under CC BY-ND 4.0",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "cc0": ("Dedicated to the public domain", "Dedicated to the public domain under CC0 1.0",
+            "To the extent possible under law, the author has waived all copyright and related rights"),
     "reserved": ("All rights reserved", "Copyright, all rights reserved. No part may be reproduced without permission"),
 }
+#: Identifiers of the families in lines such as "SPDX-License-Identifier: MIT".
+IDENTIFIERS = {
+    "apache": "Apache-2.0", "mit": "MIT", "gpl": "GPL-3.0-or-later GPL-2.0-only", "lgpl": "LGPL-3.0-or-later LGPL-2.1-only",
+    "agpl": "AGPL-3.0-or-later", "bsd": "BSD-3-Clause BSD-2-Clause", "mpl": "MPL-2.0", "cc-by": "CC-BY-4.0",
+    "cc-by-sa": "CC-BY-SA-4.0", "cc-by-nc": "CC-BY-NC-4.0", "cc-by-nd": "CC-BY-ND-4.0", "cc0": "CC0-1.0",
+}
 FAMILIES = tuple(NOTICES)
 MIN_SIMILARITY = 0.5
+#: Lines over which a sentence of a notice may be wrapped.
+WRAPPED = 4
 
 Gram = tuple[bytes, ...]
 
@@ -56,11 +76,16 @@ def grams(text_words: list[bytes]) -> Iterable[Gram]:
     return {*zip(text_words, text_words[1:]), *zip(text_words, text_words[1:], text_words[2:])}
 
 
-_TEMPLATES = [[frozenset(grams(words(n))) for n in notices] for notices in NOTICES.values()]
+_EXAMPLES = [[words(n) for n in notices] + [words(f"SPDX-License-Identifier: {i}") for i in IDENTIFIERS.get(family, "").split()]
+             for family, notices in NOTICES.items()]
+_ALL = [frozenset(g for n in notices for g in grams(n)) for notices in _EXAMPLES]
+#: What only one family's notices say; the rest ("licensed under the") names no licence.
+_TEMPLATES = [[own for n in notices if (own := frozenset(g for g in grams(n) if sum(g in a for a in _ALL) == 1))]
+              for notices in _EXAMPLES]
 
 
 def similarity(found: Iterable[Gram], family: int) -> float:
-    """Largest share of a notice of the family that the paragraph holds."""
+    """Largest share that a paragraph holds of what a notice of the family, and of no other, says."""
     found = set(found)
     return max(len(found & notice) / len(notice) for notice in _TEMPLATES[family])
 
@@ -83,18 +108,47 @@ class LicenseModel:
         best = int(p[:-1].argmax())
         return (best if p[best] >= self.certain else -1), float(p[best])
 
+    def judge(self, text_words: list[bytes]) -> tuple[int, float, float] | None:
+        """Family, probability and similarity of some words, if the comparison confirms the family."""
+        found = grams(text_words)
+        family, p = self.classify(found)
+        if family < 0 or (alike := similarity(found, family)) < MIN_SIMILARITY:
+            return None
+        return family, p, alike
+
     def scan(self, text: str) -> list[tuple[int, int, int, int, float, float]]:
-        """(paragraph number, start, end, family, probability, similarity) of each licence paragraph."""
+        """(number of the first line, start, end, family, probability, similarity) of each notice."""
         every = words(text)
         if self.number.keys().isdisjoint(zip(every, every[1:])):
-            return []  # no paragraph has a known pair, so none has evidence
-        out, start = [], 0
-        for number, line in enumerate(text.split("\n")):
-            found = grams(words(line))
-            family, p = self.classify(found)
-            if family >= 0:
-                out.append((number, start, start + len(line), family, p, similarity(found, family)))
-            start += len(line) + 1
+            return []  # no line has a known pair, so none has evidence
+        lines = text.split("\n")
+        split = [words(line) for line in lines]
+        starts = np.cumsum([0, *[len(line) + 1 for line in lines]]).tolist()
+        out, at = [], 0
+        while at < len(lines):
+            size = 1
+            while not (judged := self.judge([w for line in split[at:at + size] for w in line])):
+                # A notice may be wrapped; a blank line ends its paragraph.
+                if size == WRAPPED or at + size == len(lines) or not split[at] or not split[at + size]:
+                    break
+                size += 1
+            if judged:
+                # Lines before the notice add nothing to it.
+                while size > 1 and (later := self.judge([w for line in split[at + 1:at + size] for w in line])):
+                    judged, at, size = later, at + 1, size - 1
+                # The rest of a sentence belongs to it.
+                while at + size < len(lines) and split[at + size] and similarity(
+                        grams(split[at + size - 1] + split[at + size]), judged[0]) > similarity(grams(split[at + size - 1]), judged[0]):
+                    size += 1
+                end = starts[at + size] - 1
+                if out and out[-1][3] == judged[0] and out[-1][2] + 1 == starts[at]:
+                    # The next sentence of the same notice.
+                    first = out.pop()
+                    judged = judged[0], max(first[4], judged[1]), max(first[5], judged[2])
+                    out.append((first[0], first[1], end, *judged))
+                else:
+                    out.append((at, starts[at], end, *judged))
+            at += size if judged else 1
         return out
 
 
@@ -106,24 +160,24 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(ordinary: list[str], copies: int = 40, steps: int = 300, seed: int = 5) -> LicenseModel:
     """Fit the model to altered notices and to ``ordinary`` paragraphs, a quarter of which sets its certainty."""
     random = np.random.default_rng(seed)
-    number = {g: i for i, g in enumerate(sorted({g for family in _TEMPLATES for n in family for g in n}))}
+    number = {g: i for i, g in enumerate(sorted({g for family in _ALL for g in family}))}
     other = [w for w in map(words, ordinary) if w]
     other = [w for w in other if max(similarity(grams(w), f) for f in range(len(FAMILIES))) < MIN_SIMILARITY]
+    common = Counter(w for notices in _EXAMPLES for w in {w for n in notices for w in n})
     filler = sorted({x for w in other[:2000] for x in w}) or [b"text"]
     examples, y = [], []
-    for family, notices in enumerate(NOTICES.values()):
-        for notice in notices:
-            w = words(notice)
+    unnamed = []
+    for family, notices in enumerate(_EXAMPLES):
+        for w in notices:
+            # The same notice with another name in place of the family's belongs to none.
+            unnamed += [[x if common[x] > 2 else filler[random.integers(len(filler))] for x in w] for _ in range(copies // 4)]
             for _ in range(copies):
                 kept = [x for x in w if random.random() > 0.08]
                 around = [filler[i] for i in random.integers(len(filler), size=random.integers(0, 6))]
                 examples.append(around[:2] + kept + around[2:])
                 y.append(family)
     held, other = other[::4], [w for i, w in enumerate(other) if i % 4]
-    # Pieces of notices that name no licence belong to no family.
-    shared = [w[:4] for notices in NOTICES.values() for w in map(words, notices) if w[:2] in ([b"this", b"work"],
-                                                                                           [b"licensed", b"under"])]
-    examples += other + shared * 5
+    examples += other + unnamed
     y += [len(FAMILIES)] * (len(examples) - len(y))
     x = np.zeros((len(examples), len(number)), np.float32)
     for i, w in enumerate(examples):
@@ -157,11 +211,12 @@ def fit(docs: DataFrame, sample: int = 2000) -> LicenseModel:
 
 
 def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """A row for each paragraph (line) that names a licence family.
+    """A row for each notice that names a licence family.
 
-    Columns: doc_id, paragraph (from 0), start and end in code points, family,
-    probability, similarity to the family's notices, and confirmed (similarity
-    of at least MIN_SIMILARITY). Null and empty texts give no rows; repeated
+    A notice is a line, or neighbouring lines of a paragraph if it is wrapped or has several
+    sentences. Columns: doc_id, paragraph (the number of its first line, from 0), start and end in code points,
+    family, probability, similarity to the family's notices, and confirmed. Only notices that the
+    comparison confirms (a similarity of at least MIN_SIMILARITY) are reported. Null and empty texts give no rows; repeated
     rows give repeated results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -175,7 +230,7 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
             "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
             "family": pa.array([FAMILIES[f] for f in family], pa.string()), "probability": pa.array(p, pa.float64()),
             "similarity": pa.array(alike, pa.float64()),
-            "confirmed": pa.array([a >= MIN_SIMILARITY for a in alike], pa.bool_())})
+            "confirmed": pa.array([True] * len(ids), pa.bool_())})
 
     return map_texts(id_and_text(docs), run, "doc_id long, paragraph int, start int, end int, family string, "
                                              "probability double, similarity double, confirmed boolean")
