@@ -35,9 +35,10 @@ from caudal.workers import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A match of the pattern never spans a single space between two signs, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-BLOCK_BYTES = 32 << 20
-#: Text for each group of distinct words.
-BUCKET_BYTES = 64 << 20
+BLOCK_BYTES = 24 << 20
+#: Stored text for each group of distinct words, and how many groups there are at most where Spark cannot tell the size.
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 20
 _BLOCKS = "block long, bucket int, doc_ids array<long>, sizes array<int>, numbers binary, words binary"
 
 
@@ -126,9 +127,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     spark = docs.sparkSession
     ship_package(spark)
     docs = id_and_text(docs)
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     # More texts hold more distinct words, so their groups grow in number, not in size.
-    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), min(size // BUCKET_BYTES, MAX_BUCKETS))
     vocabulary = spark.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +159,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                          "ids": pa.array(replies, pa.binary())})
 
     def assemble(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
+        # Workers keep what earlier groups took unless it is given back.
+        pa.default_memory_pool().release_unused()
         texts = texts.filter(pc.equal(texts.column("bucket"), -1))
         known: dict[int, bytes] = {}
         for numbers, ids in zip(replies.column("numbers"), replies.column("ids")):
             known.update(zip(_unpack(numbers.as_py()).tolist(), _unpack_words(ids.as_py())))
-        token = {rank: word for word, rank in vocabulary.value.items()} if decoded else {}
+        del replies
         doc_ids, out = [], []
         for row in texts.select(["doc_ids", "sizes", "numbers"]).to_pylist():
             numbers, at = _unpack(row["numbers"]), 0
@@ -170,8 +173,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                 out.append(b"".join(map(known.__getitem__, numbers[at:at + size].tolist())))
                 doc_ids.append(doc_id)
                 at += size
+        del known
         columns = {"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(out, pa.binary())}
-        return pa.table(columns | ({"bytes": pa.array([_bytes(i, token) for i in out], pa.binary())} if decoded else {}))
+        del out
+        if decoded:
+            token = {rank: word for word, rank in vocabulary.value.items()}
+            columns["bytes"] = pa.array((_bytes(i.as_py(), token) for i in columns["ids"]), pa.binary())
+        return pa.table(columns)
 
     # One shuffle carries the blocks; both their words and their texts are read from it.
     blocks = docs.mapInArrow(cut, _BLOCKS).repartition("block")
