@@ -1,4 +1,4 @@
-"""Licence notices in wordings that the trained examples lack. All texts here are made up for the tests."""
+"""Licence notices in usual wordings, some close to the trained examples. All texts here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def model():
     return licenses.train([prose(i, 12) for i in range(400)] + ["the license plate of this car is under the bridge"] * 3)
 
 
-def test_unseen_wordings_are_named_and_other_licences_are_not(spark, model):
+def test_usual_wordings_are_named_and_other_licences_are_not(spark, model):
     cases = [(text, family) for family, texts in NAMED.items() for text in texts] + [(text, None) for text in OTHERS]
     rows = [(i, f"{prose(i, 9)}\n\n{text}\n\n{prose(i + 500, 9)}") for i, (text, _) in enumerate(cases)]
     found = {}
