@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, functions as F
 
 #: Share of the regressors' joint variance below which they count as dependent.
 DEPENDENT = 1e-12
 
 
-def plane_fit(target: Column, first: Column, second: Column, group: WindowSpec) -> tuple[Column, Column, Column]:
-    """Intercept and both slopes of the least-squares plane through the complete rows of each group.
+def plane_moments(target: Column, first: Column, second: Column,
+                  of: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
+    """All that a least-squares plane needs to know of a group's complete rows, as one struct.
 
-    The fit needs only means, variances and covariances, which Spark updates and merges
-    without loss of precision, so a group may have any number of rows. All three are
-    null if fewer than three rows are complete or the regressors and the constant are
-    linearly dependent.
+    These are means, variances and covariances, which Spark updates and merges without
+    loss of precision, so a group may have any number of rows. ``of`` turns an aggregate
+    into one over a window.
     """
     complete = target.isNotNull() & first.isNotNull() & second.isNotNull()
     y, a, b = (F.when(complete, c.cast("double")) for c in (target, first, second))
+    moments = {"n": F.count(y), "y": F.avg(y), "a": F.avg(a), "b": F.avg(b), "aa": F.var_pop(a), "bb": F.var_pop(b),
+               "ab": F.covar_pop(a, b), "ay": F.covar_pop(a, y), "by": F.covar_pop(b, y)}
+    return F.struct(*[of(aggregate).alias(name) for name, aggregate in moments.items()])
+
 
-    def of(aggregate: Column) -> Column:
-        return aggregate.over(group)
+def plane_at(moments: Column, first: Column, second: Column) -> Column:
+    """The value of the least-squares plane at a point.
 
-    var_a, var_b, both = of(F.var_pop(a)), of(F.var_pop(b)), of(F.covar_pop(a, b))
-    with_a, with_b = of(F.covar_pop(a, y)), of(F.covar_pop(b, y))
-    spread = var_a * var_b - both * both
-    usable = (of(F.count(y)) >= 3) & (spread > DEPENDENT * var_a * var_b)
-    slope_a = F.when(usable, (with_a * var_b - with_b * both) / spread)
-    slope_b = F.when(usable, (with_b * var_a - with_a * both) / spread)
-    return of(F.avg(y)) - slope_a * of(F.avg(a)) - slope_b * of(F.avg(b)), slope_a, slope_b
+    It is null if fewer than three rows were complete or the regressors and the constant
+    are linearly dependent.
+    """
+    m = {name: moments[name] for name in ("n", "y", "a", "b", "aa", "bb", "ab", "ay", "by")}
+    spread = m["aa"] * m["bb"] - m["ab"] * m["ab"]
+    slope_a = (m["ay"] * m["bb"] - m["by"] * m["ab"]) / spread
+    slope_b = (m["by"] * m["aa"] - m["ay"] * m["ab"]) / spread
+    return F.when((m["n"] >= 3) & (spread > DEPENDENT * m["aa"] * m["bb"]),
+                  m["y"] - slope_a * m["a"] - slope_b * m["b"] + slope_a * first + slope_b * second)

@@ -9,11 +9,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from caudal.operators.joins import broadcast_checked
-from caudal.operators.plane import plane_fit
+from caudal.operators.plane import plane_at, plane_moments
 from caudal.plans.climate import DAILY_CLIMATE_SQL, daily_climate, monthly_climate
 from caudal.plans.feeds import STORAGE_CURRENT_UPSERT_SQL, current_storage
 from caudal.plans.sites import (DEFAULT_AS_OF, INGEST_SITE_SNAPSHOTS_SQL, RESOLVE_SITE_CODES_SQL, USABLE_PAGES_SQL,
@@ -33,15 +33,13 @@ MONTHS = ["january", "february", "march", "april", "may", "june", "july", "augus
 
 
 def volumes_ahead(series: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """One row per reservoir, day and horizon, with the volume that many days later as ``ahead`` (null if unknown).
+    """``series`` with the volume some days later as ``ahead<days>``, for each horizon (null if unknown).
 
-    ``series`` has one row per reservoir and day with its usable volume. The later volume
-    is looked up in a frame that holds exactly one day, so no join is needed.
+    ``series`` has one row per reservoir and day with its usable volume, and the day's number as
+    ``_day``. The later volume is looked up in a frame that holds exactly one day, so no join is needed.
     """
-    by_day = Window.partitionBy(CODE).orderBy(F.unix_date("Fecha"))
-    later = [F.struct(F.lit(int(h)).alias("horizon_days"), F.max(VOLUME).over(by_day.rangeBetween(int(h), int(h))).alias("ahead"))
-             for h in horizons]
-    return series.withColumn("_later", F.array(*later)).select("*", F.inline("_later")).drop("_later")
+    by_day = Window.partitionBy(CODE).orderBy("_day")
+    return series.withColumns({f"ahead{h}": F.max(VOLUME).over(by_day.rangeBetween(int(h), int(h))) for h in horizons})
 
 
 def backtest_forecasts(series: DataFrame, horizons: Sequence[int] = BACKTEST_HORIZONS,
@@ -53,15 +51,22 @@ def backtest_forecasts(series: DataFrame, horizons: Sequence[int] = BACKTEST_HOR
     mean error over the mean step between successive training days. Figures that
     cannot be had are null.
     """
-    before = F.col("Fecha") < F.lit(split_day)
-    step = F.abs(F.col(VOLUME) - F.lag(VOLUME).over(Window.partitionBy(CODE).orderBy("Fecha")))
-    steps = F.avg(F.when(before, F.col("_step"))).over(Window.partitionBy(CODE))
-    pairs = volumes_ahead(series.withColumn("_step", step).withColumn("_scale", steps), horizons).where("ahead IS NOT NULL")
-    trains = F.date_add("Fecha", F.col("horizon_days")) < F.lit(split_day)
-    group = Window.partitionBy(CODE, "horizon_days")
-    base, slope, climate = plane_fit(F.when(trains, F.col("ahead")), F.col(VOLUME), F.col("ANOM"), group)
-    pairs = pairs.withColumns({"_trains": trains, "_error": F.abs(
-        F.col("ahead") - (base + slope * F.col(VOLUME) + climate * F.col("ANOM")))})
+    # All windows share one partitioning and one order, so the series is sorted once, before it grows by horizon.
+    all_days = Window.partitionBy(CODE)
+    step = F.abs(F.col(VOLUME) - F.lag(VOLUME).over(all_days.orderBy("_day")))
+    rows = volumes_ahead(series.withColumn("_day", F.unix_date("Fecha")), horizons).withColumn("_step", step)
+
+    def trains(h: int) -> Column:
+        return F.date_add("Fecha", int(h)) < F.lit(split_day)
+
+    rows = rows.withColumns({
+        "_scale": F.avg(F.when(F.col("Fecha") < F.lit(split_day), F.col("_step"))).over(all_days),
+        **{f"_model{h}": plane_moments(F.when(trains(h), F.col(f"ahead{h}")), F.col(VOLUME), F.col("ANOM"),
+                                       lambda aggregate: aggregate.over(all_days)) for h in horizons}})
+    pairs = rows.select(CODE, VOLUME, "_scale", F.inline(F.array(*[
+        F.struct(F.lit(int(h)).alias("horizon_days"), F.col(f"ahead{h}").alias("ahead"), trains(h).alias("_trains"),
+                 F.abs(F.col(f"ahead{h}") - plane_at(F.col(f"_model{h}"), F.col(VOLUME), F.col("ANOM"))).alias("_error"))
+        for h in horizons]))).where("ahead IS NOT NULL")
     mae = F.avg(F.when(~F.col("_trains"), F.col("_error")))
     naive = F.avg(F.when(~F.col("_trains"), F.abs(F.col("ahead") - F.col(VOLUME))))
     return pairs.groupBy(CODE, "horizon_days").agg(
@@ -91,10 +96,15 @@ def forecast_volumes(storage: DataFrame, monthly: DataFrame, issued_on: dt.date,
     climate = months.select(F.explode(F.sequence("Date", "_end")).alias("Fecha"), "ANOM")
     series = (storage.where((F.col("Fecha") <= day) & F.col(VOLUME).isNotNull()).select("Fecha", CODE, VOLUME)
               .join(F.broadcast(climate), "Fecha", "left"))
-    base, slope, anomaly = plane_fit(F.col("ahead"), F.col(VOLUME), F.col("ANOM"), Window.partitionBy(CODE, "horizon_days"))
-    fitted = volumes_ahead(series, horizons).withColumn("predicted_volume", base + slope * F.col(VOLUME) + anomaly * F.col("ANOM"))
-    return fitted.where(F.col("Fecha") == day).select(
-        CODE, F.col("Fecha").alias("issued_on"), F.date_add("Fecha", F.col("horizon_days")).alias("Fecha"), "horizon_days",
+    rows = volumes_ahead(series.withColumn("_day", F.unix_date("Fecha")), horizons)
+    issued = F.col("Fecha") == day
+    models = rows.groupBy(CODE).agg(
+        F.max(F.when(issued, F.col(VOLUME))).alias("volume"), F.max(F.when(issued, F.col("ANOM"))).alias("anomaly"),
+        *[plane_moments(F.col(f"ahead{h}"), F.col(VOLUME), F.col("ANOM")).alias(f"_model{h}") for h in horizons])
+    forecasts = F.array(*[F.struct(F.lit(int(h)).alias("horizon_days"), plane_at(
+        F.col(f"_model{h}"), F.col("volume"), F.col("anomaly")).alias("predicted_volume")) for h in horizons])
+    return models.where("volume IS NOT NULL").select(CODE, F.inline(forecasts)).select(
+        CODE, day.alias("issued_on"), F.date_add(day, F.col("horizon_days")).alias("Fecha"), "horizon_days",
         "predicted_volume")
 
 
