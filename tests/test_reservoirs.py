@@ -104,3 +104,13 @@ def test_levels_take_the_first_entry_and_miss_quietly(spark):
     status = {(r.CodigoEmbalse, r.Fecha.month): tuple(r)[2:] for r in reservoirs.level_status(days, of_code).collect()}
     assert status == {("A", 1): (0.5, 1.0, None, True, None), ("A", 3): (0.5, 0.25, None, False, None),
                       ("B", 1): (0.5, None, None, None, None)}
+
+
+def test_forecasts_sort_each_series_once(spark):
+    columns = "Fecha date, CodigoEmbalse string, VolumenUtilDiarioEnergia double, ANOM double"
+    backtest = reservoirs.backtest_forecasts(spark.createDataFrame([(day(0), "A", 1.0, 1.0)], columns), [1, 7, 14])
+    monthly = spark.createDataFrame([(day(0), 26.0, 0.4)], "Date date, SST double, ANOM double")
+    issued = reservoirs.forecast_volumes(storage(spark, [(day(0), "A", 1.0, 1.0)]), monthly, day(0), [1, 7, 14])
+    for forecasts in (backtest, issued):
+        plan = forecasts._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Sort [CodigoEmbalse") == 1
