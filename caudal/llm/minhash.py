@@ -10,7 +10,8 @@ edited copies is the text they were made from. Every comparison counts the shing
 of both whole sets.
 
 Where a bucket still holds documents of different groups, it takes a new centre in
-the next round, until a round links nothing more.
+the next round. Once a round links nothing more, the few documents that are left in
+such buckets are all compared with each other.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caudal.llm.common import documents, id_and_text, map_texts, written
 from caudal.llm.components import connected_components
@@ -129,6 +130,19 @@ def _buckets(signatures: DataFrame) -> DataFrame:
     return shared.join(shared.groupBy("node").agg(F.sum("size").alias("met")), "node").drop("size")
 
 
+def _near(n: str, other: str, min_percent: int) -> Column:
+    """Whether two sets of these sizes can be similar enough."""
+    return 100 * F.least(n, other) >= min_percent * F.greatest(n, other)
+
+
+def _unmet(left: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs (a, b) of nodes that share a bucket and are not in one component yet."""
+    one = left.select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
+    other = left.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
+    return (one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
+            .where(_near("n_a", "n_b", min_percent)).select("a", "b").distinct())
+
+
 def similar_sets(docs: DataFrame, signatures: DataFrame, size: int, min_percent: int) -> DataFrame:
     """(node, component) of every set that is linked to a different one."""
     spark = docs.sparkSession
@@ -141,12 +155,12 @@ def similar_sets(docs: DataFrame, signatures: DataFrame, size: int, min_percent:
         mixed = (left.groupBy("key").agg(centre, F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low <> high").select("key", "centre"))
         left = written(left.join(mixed, "key").where("node <> centre.node"), "buckets")
-        near = (100 * F.least("n", "centre.n") >= min_percent * F.greatest("n", "centre.n"))
-        pairs = left.where(near & (F.col("component") != F.col("centre.component"))).select(
+        pairs = left.where(_near("n", "centre.n", min_percent) & (F.col("component") != F.col("centre.component"))).select(
             F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
         found = written(_confirmed(written(pairs, "pairs"), sets, min_percent), "links")
         if found.isEmpty():
-            return groups
+            rest = written(_confirmed(written(_unmet(left, min_percent), "pairs"), sets, min_percent), "links")
+            return groups if rest.isEmpty() else written(connected_components(links.unionAll(rest)), "groups")
         links = links.unionAll(found)
         groups = written(connected_components(links), "groups")
         left = (left.drop("component", "centre").join(groups, "node", "left")

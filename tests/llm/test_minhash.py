@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from caudal.llm import minhash
 from tests.llm.corpus import ODD, documents, prose
 
@@ -67,3 +69,14 @@ def test_a_chain_of_edits_is_one_group(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert minhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_centre_that_is_like_no_other_hides_no_link(spark):
+    text = prose(7, 200)
+    docs = documents(spark, [(1, text), (2, edited(text, 1, 0)), (3, prose(8, 200)), (4, prose(9, 200))])
+    # One bucket holds the two copies and document 3, which meets most others and so becomes its centre.
+    buckets = F.when(F.col("doc_id") == 3, F.array(F.lit(1), F.lit(2))).when(F.col("doc_id") == 4, F.array(F.lit(2)))
+    signatures = minhash._signatures(docs, 5).withColumn("bands", buckets.otherwise(F.array(F.lit(1))).cast("array<long>"))
+    found = minhash.similar_sets(docs, signatures, 5, 85).collect()
+    nodes = {r.node for r in signatures.where("doc_id < 3").collect()}
+    assert {r.node for r in found} == nodes and len({r.component for r in found}) == 1
