@@ -8,10 +8,11 @@ null instead of the division error ANSI mode raises for ``corr``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
@@ -28,28 +29,53 @@ def safe_r(x: Column, y: Column) -> Column:
     return F.when(ok, F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and column pair: count, means, centred sums and extremes of the complete rows."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+        values = np.column_stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns])
+        centre = values.sum(0) / np.maximum(known.sum(0), 1)
+        centred, here = np.where(known, values - centre, 0.0), known.astype(float)
+        # Entry (i, j) of each matrix is about column i in the rows where column j is known too.
+        n, total = here.T @ here, centred.T @ here
+        mean = total / np.maximum(n, 1)
+        squares, products = (centred ** 2).T @ here - total * mean, centred.T @ centred - total * mean.T
+        low, high = (np.column_stack([reduce(np.where(known & known[:, [j]], values, empty), axis=0)
+                                      for j in range(known.shape[1])])
+                     for reduce, empty in ((np.min, np.inf), (np.max, -np.inf)))
+        i, j = np.triu_indices(len(n))
+        found = [n[i, j], centre[i] + mean[i, j], centre[j] + mean[j, i], squares[i, j], squares[j, i], products[i, j],
+                 low[i, j], high[i, j], low[j, i], high[j, i]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(i, pa.int32()), pa.array(j, pa.int32()), *map(pa.array, found)],
+            ["i", "j", "n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"])
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """``(variable_1, variable_2, r)`` for every ordered pair, diagonal included.
 
-    Each pair uses its own complete rows. Every input row is expanded into
-    one small row per unordered column pair and aggregated by pair: a
-    generator and a four-function aggregate that both stay in whole-stage
-    code generation, with partial aggregation leaving k(k+1)/2 rows per task.
-    (A single aggregate over k(k+1)/2 pairs would exceed the code generator's
-    field limit and run interpreted.) The diagonal is 1 wherever the column
-    has two distinct values; the triangle is mirrored for both orientations.
+    Each pair uses its own complete rows. Every task reduces its rows to one
+    small row per unordered column pair, with the pair's count, means and
+    centred sums; these rows are then merged by pair. So the rows are read once
+    and never multiplied by the number of pairs. The diagonal is 1 wherever the
+    column has two distinct values; the triangle is mirrored for both orientations.
     """
     names = list(names or cols)
-    k = len(cols)
-    # The expansion multiplies the rows by k(k+1)/2; spread the (narrow) input
-    # over the cores first so the expansion and partial aggregation run wide.
     narrow = df.select(*[F.col(f"`{c}`").cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
-    long = spread_for_compute(narrow, []).select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_c{i}").alias("x"), F.col(f"_c{j}").alias("y"))
-        for i in range(k) for j in range(i, k)])))
-    r = long.groupBy("i", "j").agg(safe_r(F.col("x"), F.col("y")).alias("r"))
-    r = r.withColumn("r", F.when((F.col("i") == F.col("j")) & F.col("r").isNotNull(), F.lit(1.0))
-                     .otherwise(F.col("r")))
+    ship_package(df.sparkSession)
+    parts = spread_for_compute(narrow, []).mapInArrow(
+        _pair_moments, "i int, j int, n double, x double, y double, xx double, yy double, xy double, "
+        "x_low double, x_high double, y_low double, y_high double")
+    pair = Window.partitionBy("i", "j")
+    for side in ("x", "y"):
+        mean = F.try_divide(F.sum(F.col("n") * F.col(side)).over(pair), F.sum("n").over(pair))
+        parts = parts.withColumn(f"d{side}", F.col(side) - mean)
+    sxx, syy, sxy = (F.sum(F.col(a + b) + F.col("n") * F.col(f"d{a}") * F.col(f"d{b}")) for a, b in ("xx", "yy", "xy"))
+    varied = (F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high")) & (sxx > 0) & (syy > 0)
+    r = parts.groupBy("i", "j").agg(F.when(varied, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy)))).alias("r"))
     label = F.array(*[F.lit(n) for n in names])
     both = F.explode(F.when(F.col("i") == F.col("j"), F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b"))))
                      .otherwise(F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),

@@ -177,6 +177,22 @@ def test_describe_and_fences(spark):
     assert (box.q1, box.q3, box.lower_whisker, box.upper_whisker, box.outliers) == (2.0, 4.0, 1.0, 4.0, 1)
 
 
+def test_correlation_matrix_reads_rows_once_and_merges_parts(spark):
+    pick = np.random.default_rng(3)
+    x = np.repeat([1e9, 1e9 + 50, 1e9 + 90], 40) + pick.normal(size=120)
+    y = x + 20 * pick.normal(size=120)
+    rows = [(float(a), None if n % 7 == 0 else float(b), 0.1 if n % 2 else None) for n, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "a double, b double, same double").repartition(5)
+    matrix = correlation_matrix(df, ["a", "b", "same"])
+    # Only the finished pairs are doubled, for both orientations.
+    assert matrix._jdf.queryExecution().executedPlan().toString().count("Generate") == 1
+    found = {(r.variable_1, r.variable_2): r.r for r in matrix.collect()}
+    both = np.arange(120) % 7 != 0
+    assert len(found) == 9 and found["a", "a"] == found["b", "b"] == 1.0
+    assert found["a", "b"] == found["b", "a"] == pytest.approx(np.corrcoef(x[both], y[both])[0, 1], rel=1e-7)
+    assert all(found[pair] is None for pair in found if "same" in pair)
+
+
 def test_correlation_matrix_pairwise_complete(spark):
     df = spark.createDataFrame([(1.0, 2.0, None), (2.0, 4.1, 1.0), (3.0, 6.3, 1.0), (4.0, None, 1.0)],
                                "a double, b double, c double")
