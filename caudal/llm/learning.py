@@ -13,22 +13,35 @@ def held_out(doc_id: str, modulus: int, remainder: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % modulus == remainder, F.lit(False))
 
 
+def known_labels(labels: DataFrame, label: str, hold: tuple[int, int]) -> DataFrame:
+    """doc_id and y (0 or 1) of all documents that may be learned from.
+
+    ``hold`` is the (modulus, remainder) of the ids left out. Ids with a null or
+    contradictory label are left out too.
+    """
+    return (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("y"))
+            .where(F.col("doc_id").isNotNull() & F.col("y").isin(0, 1) & ~held_out("doc_id", *hold))
+            .groupBy("doc_id").agg(F.min("y").alias("y"), F.max("y").alias("other")).where("y = other").drop("other"))
+
+
+def labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """doc_id, text and y of the documents in ``known``, one row for each id."""
+    return (id_and_text(docs).join(known, "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "y")).alias("r"))
+            .select("doc_id", "r.*"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, hold: tuple[int, int],
                     per_class: int) -> tuple[list[str], np.ndarray]:
     """Texts and 0/1 labels to learn from: at most ``per_class`` documents of each class.
 
-    ``hold`` is the (modulus, remainder) of the ids left out. Ids with a null or
-    contradictory label are left out too. The sample is picked by a hash of the
-    id, so a rerun learns from the same documents; its bound makes the id table
-    small enough to broadcast and the texts small enough for the Spark driver.
+    The sample is picked by a hash of the id, so a rerun learns from the same
+    documents; its bound makes the id table small enough to broadcast and the
+    texts small enough for the Spark driver.
     """
-    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("y"))
-             .where(F.col("doc_id").isNotNull() & F.col("y").isin(0, 1) & ~held_out("doc_id", *hold))
-             .groupBy("doc_id").agg(F.min("y").alias("y"), F.max("y").alias("other")).where("y = other"))
+    known = known_labels(labels, label, hold)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = [known.where(F.col("y") == y).select("doc_id", "y").orderBy(*order).limit(per_class) for y in (0, 1)]
-    rows = (id_and_text(docs).join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id")
-            .groupBy("doc_id").agg(F.min(F.struct("text", "y")).alias("r")).select("doc_id", "r.*").toArrow())
+    picked = [known.where(F.col("y") == y).orderBy(*order).limit(per_class) for y in (0, 1)]
+    rows = labelled_texts(docs, F.broadcast(picked[0].unionAll(picked[1]))).toArrow()
     rows = rows.take(np.argsort([hash_id(i) for i in rows["doc_id"].to_pylist()], kind="stable"))
     return rows["text"].to_pylist(), rows["y"].to_numpy().astype(np.int64)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from caudal.llm import (byte_bpe, compression_quality, licenses, line_quality, passages, personal_data, simhash, tiling,
                         toxicity)
@@ -139,6 +139,17 @@ def test_trained_classifiers_tell_unseen_documents_apart(spark, labelled):
     assert accuracy(kept, labels, "quality") >= 0.95
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
+    """Invented insults; the second one stands only in the texts whose ids have the largest hashes."""
+    monkeypatch.setattr(toxicity, "PART", 50_000)
+    ids = spark.range(7000).select("id", F.percent_rank().over(Window.orderBy(F.xxhash64("id"))).alias("rank")).collect()
+    rows = [(r.id, prose(r.id, 8) + ("" if r.id % 8 == 0 else " grumbling" if r.rank > 0.9 else " zorgling")) for r in ids]
+    labels = spark.createDataFrame([(i, int(i % 8 > 0)) for i, _ in rows], "doc_id long, toxic int")
+    unseen = documents(spark, [(i, prose(9000 + i, 8) + end) for i, end in enumerate(["", " zorgling", " grumbling"] * 20)])
+    found = toxicity.score(unseen, toxicity.fit(documents(spark, rows), labels)).collect()
+    assert sum(r.predicted == int(r.doc_id % 3 > 0) for r in found) >= 57
+
+
 def test_models_score_odd_texts_and_do_without_labels(spark, labelled):
     docs, labels = labelled
     odd = documents(spark)
