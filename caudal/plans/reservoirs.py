@@ -1,13 +1,15 @@
 """Per-reservoir jobs on current storage: forecasts, departures from earlier years and level checks.
 
-After current storage is reduced, each job partitions it by reservoir once. A
-reservoir has one row per day, so such a series is bounded by the calendar.
+The storage feed is partitioned by reservoir once, before it is reduced to current rows,
+and into more partitions the more rows it has. So a task holds a bounded number of rows.
+A reservoir has one current row per day: such a series is bounded by the calendar.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
@@ -28,10 +30,18 @@ BACKTEST_HORIZONS = (1, 7, 14)
 ISSUE_HORIZONS = (1, 2, 3, 5, 7, 10, 14)
 SPLIT_DAY = dt.date(2025, 1, 1)
 ISSUE_DAY = dt.date(2026, 12, 31)
+#: Rows of the storage feed that one task handles, on average.
+TASK_ROWS = 250_000
 MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
           "november", "december"]
 
 
+def current_by_reservoir(storage: DataFrame) -> DataFrame:
+    """Current storage, partitioned by reservoir. Aggregates and windows by reservoir need no other shuffle."""
+    tasks = max(storage.sparkSession.sparkContext.defaultParallelism, ceil(storage.count() / TASK_ROWS))
+    return current_storage(storage.repartition(tasks, CODE))
+
+
 def volumes_ahead(series: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """``series`` with the volume some days later as ``ahead<days>``, for each horizon (null if unknown).
 
@@ -77,7 +87,7 @@ def backtest_forecasts(series: DataFrame, horizons: Sequence[int] = BACKTEST_HOR
 def reservoir_forecast_backtest(spark: SparkSession, source_dir: str, horizons: Sequence[int] = BACKTEST_HORIZONS) -> DataFrame:
     """Error of a two-regressor volume forecast and of assuming no change, per reservoir and horizon."""
     climate = daily_climate(spark, source_dir).where("ANOM IS NOT NULL").select("Fecha", "ANOM")
-    series = (current_storage(read_feed(spark, source_dir, "storage_daily")).where(F.col(VOLUME).isNotNull())
+    series = (current_by_reservoir(read_feed(spark, source_dir, "storage_daily")).where(F.col(VOLUME).isNotNull())
               .select("Fecha", CODE, VOLUME).join(F.broadcast(climate), "Fecha"))
     return backtest_forecasts(series, horizons)
 
@@ -111,7 +121,7 @@ def forecast_volumes(storage: DataFrame, monthly: DataFrame, issued_on: dt.date,
 def issue_reservoir_forecasts(spark: SparkSession, source_dir: str, issued_on: dt.date = ISSUE_DAY,
                               horizons: Sequence[int] = ISSUE_HORIZONS) -> DataFrame:
     """Forecast every reservoir's volume and store the forecasts, replacing earlier ones of the same issue day."""
-    storage = current_storage(read_feed(spark, source_dir, "storage_daily"))
+    storage = current_by_reservoir(read_feed(spark, source_dir, "storage_daily"))
     forecasts = materialize(forecast_volumes(storage, monthly_climate(spark, source_dir), issued_on, horizons))
     path = zone_path(workspace(spark, source_dir), "results", "reservoir_forecasts")
     replace_partitions(forecasts.withColumn("issue", F.col("issued_on").cast("string")), path, ["issue"])
@@ -131,7 +141,7 @@ def anomaly_scores(current: DataFrame) -> DataFrame:
 
 def reservoir_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each reservoir's volume lies above or below earlier years' in the same calendar month."""
-    return anomaly_scores(current_storage(read_feed(spark, source_dir, "storage_daily")))
+    return anomaly_scores(current_by_reservoir(read_feed(spark, source_dir, "storage_daily")))
 
 
 def monthly_levels(responses: DataFrame) -> DataFrame:

@@ -114,3 +114,11 @@ def test_forecasts_sort_each_series_once(spark):
     for forecasts in (backtest, issued):
         plan = forecasts._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Sort [CodigoEmbalse") == 1
+
+
+def test_a_longer_feed_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(reservoirs, "TASK_ROWS", 50)
+    rows = [(day(n), f"C{code}", float(n), 9.0) for code in range(100) for n in range(20)]
+    storage(spark, rows).write.parquet(f"{scratch}/storage_daily.parquet")
+    tasks = reservoirs.reservoir_anomaly_scores(spark, scratch).rdd.glom().map(len).collect()
+    assert len(tasks) == 40 and sum(tasks) == len(rows) and max(tasks) <= 200
