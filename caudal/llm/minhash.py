@@ -9,9 +9,11 @@ comparisons. The centre is the document that meets most others, which in a group
 edited copies is the text they were made from. Every comparison counts the shingles
 of both whole sets.
 
-Where a bucket still holds documents of different groups, it takes a new centre in
-the next round. Once a round links nothing more, the few documents that are left in
-such buckets are all compared with each other.
+Where a bucket then still holds documents of different groups, these are told apart by
+how they differ from what most documents with their centre have: what edited copies have
+from their common source cancels out. Two documents are only similar if they share enough
+of these differences, so those that share one of their rarest are compared too. This
+loses no similar pair of a bucket.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from caudal.llm.common import documents, id_and_text, map_texts, written
 from caudal.llm.components import connected_components
-from caudal.llm.filters import bitmap, marked
+from caudal.llm.filters import bitmap, likely, marked
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
@@ -101,8 +103,18 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             .dropDuplicates(["node"]))
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the whole sets of a and b as of_a and of_b. Much used centres a are dealt to many tasks."""
+    stars = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
+    centres = (stars.join(likely(sets, "node", pairs.select("a")).select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a")
+               .select("a", "of_a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    members = (pairs.join(stars, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts").cast("int")).drop("parts")
+               .join(likely(sets, "node", pairs.select("b")).select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b"))
+    return members.join(centres, ["a", "part"]).drop("part")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets are similar enough. Much used centres a are dealt to many tasks."""
+    """The pairs (a, b) of nodes whose whole sets are similar enough."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         keep = []
         for one, other in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
@@ -111,22 +123,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
             keep.append(100 * common >= min_percent * (len(both) - common))
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    stars = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR).cast("int").alias("parts"))
-    centres = (stars.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a")
-               .select("a", "of_a", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-    members = (pairs.join(stars, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts").cast("int")).drop("parts")
-               .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b"))
-    return map_texts(members.join(centres, ["a", "part"]).select("a", "b", "of_a", "of_b"), run, "a long, b long",
-                     text="of_b")
+    return map_texts(_with_sets(pairs, sets), run, "a long, b long", text="of_b")
 
 
 def _buckets(signatures: DataFrame) -> DataFrame:
     """Buckets with several different sets: key, node, n, doc, and met (how many others the node meets in all)."""
-    nodes = signatures.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    dealt = written(nodes.select("node", "doc", "n", F.explode("bands").alias("key")), "bands")
-    sizes = dealt.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = written(dealt.join(sizes, "key"), "buckets")
+    nodes = written(signatures.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "nodes")
+    dealt = nodes.select("node", "doc", "n", F.explode("bands").alias("key"))
+    sizes = written(dealt.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
+    shared = written(likely(dealt, "key", sizes.select("key")).join(sizes, "key"), "buckets")
     return shared.join(shared.groupBy("node").agg(F.sum("size").alias("met")), "node").drop("size")
 
 
@@ -135,36 +141,76 @@ def _near(n: str, other: str, min_percent: int) -> Column:
     return 100 * F.least(n, other) >= min_percent * F.greatest(n, other)
 
 
-def _unmet(left: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs (a, b) of nodes that share a bucket and are not in one component yet."""
-    one = left.select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-    other = left.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
-    return (one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
-            .where(_near("n_a", "n_b", min_percent)).select("a", "b").distinct())
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member b of a centre a with the shingles that it has and most members lack, or the other way round."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        differ = [np.setxor1d(np.frombuffer(a, "<i8"), np.frombuffer(b, "<i8"), assume_unique=True)
+                  for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())]
+        return batch.select(["a", "b", "n", "component"]).append_column("differ", pa.array(differ, pa.list_(pa.int64())))
+
+    # The centre is only a first measure: where most members differ from it, they agree with each other.
+    from_centre = written(map_texts(_with_sets(members, sets), run, "a long, b long, n long, component long, differ array<long>",
+                                    text="of_b"), "differences")
+    usual = (from_centre.select("a", F.explode("differ").alias("shingle")).groupBy("a", "shingle").agg(F.count("*").alias("uses"))
+             .join(from_centre.groupBy("a").agg(F.count("*").alias("members")), "a").where("2 * uses > members")
+             .groupBy("a").agg(F.collect_list("shingle").alias("usual")))
+    both = F.concat(F.array_except("differ", "usual"), F.array_except("usual", "differ"))
+    return written(from_centre.join(usual, "a", "left").withColumn("differ", F.coalesce(both, "differ")).drop("usual"), "differences")
+
+
+def _unmet(left: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that may be similar, of those with one centre that are in different components.
+
+    Let D be the differences of a member and S its whole set. With p = ``min_percent``, two
+    members are similar exactly if they share (x + y) / (2 (100 + p)) of D or more, where x is
+    (100 + p) |D| - (100 - p) |S| of one and y that of the other. So the member with the
+    least x is similar to all with which that sum is not positive (``close``), and stands
+    for all pairs of these. Of any other pair at least one is not close. If a member has to share
+    t of D, one of its |D| - t + 1 rarest is shared: ``few`` is that number for partners
+    that are not close, ``many`` for all.
+    """
+    members = left.select(F.col("centre.node").alias("a"), F.col("node").alias("b"), "n", "component").distinct()
+    differ = _differences(written(members, "members"), sets)
+    unit = 2 * (100 + min_percent)
+    x = (100 + min_percent) * F.size("differ") - (100 - min_percent) * F.col("n")
+    rated = differ.withColumn("x", x)
+    rated = rated.join(rated.groupBy("a").agg(F.min(F.struct("x", "b", "component")).alias("least")), "a").select(
+        "a", "b", "n", "component", "least", "differ", F.size("differ").alias("size"), (F.col("x") <= -F.col("least.x")).alias("close"),
+        (F.size("differ") - F.floor((F.col("x") - F.col("least.x")) / unit)).alias("few"),
+        (F.size("differ") + 1 - F.greatest(F.lit(1), F.ceil((F.col("x") + F.col("least.x")) / unit))).alias("many"))
+    to_least = rated.where(F.col("close") & (F.col("component") != F.col("least.component"))).select(F.col("least.b").alias("a"), "b")
+
+    each = rated.withColumn("shingle", F.explode("differ")).drop("least", "differ")
+    uses = each.groupBy("a", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Shingles that no other member has come first in the order, and are in no pair.
+    of_member = Window.partitionBy("a", "b")
+    place = F.col("size") - F.count("*").over(of_member) + F.row_number().over(of_member.orderBy("uses", "shingle"))
+    rare = written(each.join(uses, ["a", "shingle"]).withColumn("place", place).where("place <= many")
+                   .select("a", "shingle", "b", "n", "component", "close", (F.col("place") <= F.col("few")).alias("early")), "rare")
+    one = rare.where("early").select("a", "shingle", *[F.col(c).alias(f"{c}_1") for c in ("b", "n", "component", "close")])
+    other = rare.where("NOT close").withColumnsRenamed({"a": "centre", "shingle": "same"})
+    sharing = one.join(other, (F.col("a") == F.col("centre")) & (F.col("shingle") == F.col("same"))
+                       & (F.col("component_1") != F.col("component")) & _near("n_1", "n", min_percent)
+                       & (F.col("close_1") | (F.col("early") & (F.col("b_1") < F.col("b")))))
+    return sharing.select(F.col("b_1").alias("a"), "b").unionAll(to_least).distinct()
 
 
 def similar_sets(docs: DataFrame, signatures: DataFrame, size: int, min_percent: int) -> DataFrame:
     """(node, component) of every set that is linked to a different one."""
-    spark = docs.sparkSession
-    left = written(_buckets(signatures).withColumn("component", F.col("node")), "buckets")
-    sets = written(_sets(docs, left.select("doc"), size), "sets")
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    while True:
-        centre = F.max(F.struct("met", "node", "n", "component")).alias("centre")
-        mixed = (left.groupBy("key").agg(centre, F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("key", "centre"))
-        left = written(left.join(mixed, "key").where("node <> centre.node"), "buckets")
-        pairs = left.where(_near("n", "centre.n", min_percent) & (F.col("component") != F.col("centre.component"))).select(
-            F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
-        found = written(_confirmed(written(pairs, "pairs"), sets, min_percent), "links")
-        if found.isEmpty():
-            rest = written(_confirmed(written(_unmet(left, min_percent), "pairs"), sets, min_percent), "links")
-            return groups if rest.isEmpty() else written(connected_components(links.unionAll(rest)), "groups")
-        links = links.unionAll(found)
-        groups = written(connected_components(links), "groups")
-        left = (left.drop("component", "centre").join(groups, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
+    buckets = written(_buckets(signatures), "buckets")
+    sets = written(_sets(docs, buckets.select("doc"), size), "sets")
+    centres = buckets.groupBy("key").agg(F.max(F.struct("met", "node", "n")).alias("centre"))
+    buckets = written(buckets.join(centres, "key").select("key", "node", "n", "centre"), "buckets")
+    pairs = buckets.where((F.col("node") != F.col("centre.node")) & _near("n", "centre.n", min_percent)).select(
+        F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
+    links = written(_confirmed(written(pairs, "pairs"), sets, min_percent), "links")
+    groups = written(connected_components(links), "groups")
+    left = (buckets.where("node <> centre.node").join(groups, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+    mixed = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    unmet = written(_unmet(left.join(mixed.select("key"), "key"), sets, min_percent), "pairs")
+    rest = written(_confirmed(unmet, sets, min_percent), "links")
+    return groups if rest.isEmpty() else written(connected_components(links.unionAll(rest)), "groups")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:

@@ -80,3 +80,24 @@ def test_a_centre_that_is_like_no_other_hides_no_link(spark):
     found = minhash.similar_sets(docs, signatures, 5, 85).collect()
     nodes = {r.node for r in signatures.where("doc_id < 3").collect()}
     assert {r.node for r in found} == nodes and len({r.component for r in found}) == 1
+
+
+def test_edited_copies_unlike_their_source_give_few_comparisons(spark, monkeypatch):
+    compared, made = minhash._confirmed, []
+    monkeypatch.setattr(minhash, "_confirmed", lambda pairs, *rest: made.append(pairs.count()) or compared(pairs, *rest))
+    source, n = prose(11, 150), 300
+    rows = [(0, source), *((i, edited(source, 4 + i % 5, i)) for i in range(1, n))]
+    # Some copies are edited once more: each is like one other copy and unlike the source.
+    rows += [(n + i, edited(rows[20 * i + 4][1], 1, n + i)) for i in range(10)]
+    docs = documents(spark, rows)
+    # All documents share a bucket, so that every similar pair has to be found.
+    signatures = minhash._signatures(docs, 5).withColumn("bands", F.array(F.lit(1)).cast("array<long>"))
+    name = {r.node: r.doc_id for r in signatures.collect()}
+    found = {}
+    for r in minhash.similar_sets(docs, signatures, 5, 85).collect():
+        found.setdefault(r.component, set()).add(name[r.node])
+    expected = {}
+    for (doc_id, _, component, _), _ in plain(rows).items():
+        expected.setdefault(component, set()).add(doc_id)
+    assert sorted(map(sorted, found.values())) == sorted(sorted(v) for v in expected.values() if len(v) > 1)
+    assert sum(made) <= 6 * len(rows)
