@@ -179,6 +179,25 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by:
     return out.select(*cols_out)
 
 
+def series_outliers(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """As ``iqr_outliers`` with fences, for groups that fit one task, such as series with a row a day.
+
+    The rows are dealt out by group once and meet their fences there: nothing is
+    written in between, and a row only becomes several if it has several outliers.
+    """
+    group = Window.partitionBy(*by)
+    quartiles = F.array(F.lit(QUARTILES[0]), F.lit(QUARTILES[2]))
+    rows = df.dropna(subset=list(by)).select(
+        *id_cols, *[c for c in by if c not in id_cols], *[F.col(c).cast("double").alias(c) for c in cols])
+    rows = rows.select("*", *[F.percentile(c, quartiles).over(group).alias(f"_q{i}") for i, c in enumerate(cols)])
+    measures = []
+    for i, c in enumerate(cols):
+        lower, upper = _fences(F.get(f"_q{i}", 0), F.get(f"_q{i}", 1))
+        measures.append(F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), lower.alias("lower"), upper.alias("upper")))
+    outside = F.filter(F.array(*measures), lambda m: (m["value"] < m["lower"]) | (m["value"] > m["upper"]))
+    return rows.select(*id_cols, F.inline(outside))
+
+
 def box_stats(df: DataFrame, col: str, by: Sequence[str], approx: bool = False) -> DataFrame:
     """Per group: n, q1, median, q3, whiskers (extreme values inside the fences) and outlier count."""
     rows = df.where(F.col(col).isNotNull())

@@ -312,3 +312,23 @@ def test_scaled_error_can_take_its_scale_from_the_training_series(spark):
     test = spark.createDataFrame([("a", 10, 5.0, 7.0), ("a", 11, 5.0, 3.0), ("b", 10, 1.0, 2.0)], schema)
     train = spark.createDataFrame([("a", 1, 1.0, None), ("a", 2, 5.0, None), ("a", 3, None, None), ("b", 1, 1.0, None)], schema)
     assert sorted(map(tuple, mase(test, "y", "p", ["t"], ["k"], scale_from=train).collect())) == [("a", 2, 0.5), ("b", 1, None)]
+
+
+def test_outliers_of_series_equal_those_of_groups_and_write_nothing(spark, monkeypatch):
+    from caudal.operators import profile
+
+    rows = [(i, ("a", "b", None)[i % 3], float(i * i % 97) * (50 if i % 40 == 0 else 1), None if i % 5 else float(i ** 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "i int, g string, v double, w double")
+    expected = profile.iqr_outliers(df, ["v", "w"], ["i", "g"], by=["g"], with_fences=True).collect()
+    monkeypatch.setattr(profile, "materialize", None)
+    found = profile.series_outliers(df, ["v", "w"], ["i", "g"], ["g"])
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected)) != []
+    assert found.columns == ["i", "g", "column", "value", "lower", "upper"]
+
+
+def test_reservoir_outliers_write_no_observations(spark, sf_small, monkeypatch):
+    from caudal.operators import profile
+    from caudal.plans.analysis import reservoir_iqr_outliers
+
+    monkeypatch.setattr(profile, "materialize", None)
+    assert reservoir_iqr_outliers(spark, sf_small).count() > 0
