@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from caudal.operators.evaluation import mase, regression_metrics, roc_points
+from caudal.operators.joins import spread_by_rows
 from caudal.operators.latest import first_by_key
 from caudal.plans.feeds import current_storage
 from caudal.sources.tables import read_feed
@@ -26,7 +27,7 @@ ERROR_COLUMNS = ["forecast_id", "run_id", "model_name", "CodigoEmbalse", "Fecha"
 
 def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
     """Forecasts without re-emitted copies: the smallest id per (run, reservoir, day, horizon)."""
-    spread = forecasts.repartition("Fecha", "CodigoEmbalse")
+    spread = spread_by_rows(forecasts, "Fecha", "CodigoEmbalse")
     return first_by_key(spread, FORECAST_KEY, ["forecast_id"])
 
 

@@ -24,14 +24,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from caudal import schemas
-from caudal.operators.latest import first_by_key, latest_by_key
+from caudal.operators.joins import spread_by_rows
+from caudal.operators.latest import latest_by_key
 from caudal.plans.feeds import (INFLOW_CURRENT_COLUMNS, INFLOW_KEY, STORAGE_CURRENT_COLUMNS, STORAGE_KEY,
                                 current_inflows, current_storage, invalid_inflows, invalid_storage)
-from caudal.plans.forecasts import ERROR_COLUMNS, FORECAST_KEY, forecast_error_rows
+from caudal.plans.forecasts import ERROR_COLUMNS, distinct_forecasts, forecast_error_rows
 from caudal.schemas import INFLOW_MEASURES, STORAGE_MEASURES
 from caudal.sources.zones import zone_path
 
@@ -63,7 +64,7 @@ def read_current_storage(spark: SparkSession, table: str) -> DataFrame:
     schema = T.StructType([schemas.STORAGE_DAILY[c] for c in STORAGE_CURRENT_COLUMNS])
     if not _exists(spark, table):
         return spark.createDataFrame([], schema)
-    log = _read_log(spark, table, schema)
+    log = spread_by_rows(_read_log(spark, table, schema), *STORAGE_KEY)
     return latest_by_key(log, STORAGE_KEY, STORAGE_ORDER, STORAGE_CURRENT_COLUMNS[2:]).select(
         *STORAGE_CURRENT_COLUMNS)
 
@@ -82,7 +83,7 @@ def merge_storage_batch(batch: DataFrame, table: str, quarantine: str, batch_id:
     """Quarantine failing rows and log the batch's current rows (keys must be present)."""
     _write_batch(invalid_storage(batch), quarantine, batch_id)
     keyed = batch.where(F.col("Fecha").isNotNull() & F.col("CodigoEmbalse").isNotNull())
-    _write_batch(current_storage(keyed), table, batch_id)
+    _write_batch(current_storage(spread_by_rows(keyed, *STORAGE_KEY)), table, batch_id)
 
 
 def merge_inflow_batch(batch: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
@@ -139,8 +140,9 @@ def inflow_stream(spark: SparkSession, landing: str, base: str, available_now: b
 
 def _latest_version(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the newest batch that wrote each key; marker rows (``_marker``) are dropped."""
-    newest = versions.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return versions.join(newest, [*keys, "batch"]).where(~F.col("_marker")).drop("_marker", "batch")
+    newest = F.max("batch").over(Window.partitionBy(*keys))
+    return (spread_by_rows(versions, *keys).withColumn("_newest", newest)
+            .where((F.col("batch") == F.col("_newest")) & ~F.col("_marker")).drop("_marker", "_newest", "batch"))
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -229,8 +231,7 @@ def forecast_pairs_stream(spark: SparkSession, forecast_landing: str, storage_la
             obs = batch.where(F.col("_kind") == "storage").select(*[f.name for f in schemas.STORAGE_DAILY.fields])
             fc = batch.where(F.col("_kind") == "forecast").select(*forecast_cols)
             merge_storage_batch(obs, table, quarantine, batch_id)
-            _write_batch(first_by_key(fc, FORECAST_KEY, ["forecast_id"]).select(*forecast_cols), forecast_log,
-                         batch_id)
+            _write_batch(distinct_forecasts(fc).select(*forecast_cols), forecast_log, batch_id)
             keys = batch.select("CodigoEmbalse", "Fecha").where(
                 F.col("CodigoEmbalse").isNotNull() & F.col("Fecha").isNotNull()).distinct()
             current = read_current_storage(session, table).join(keys, ["CodigoEmbalse", "Fecha"], "left_semi")

@@ -332,3 +332,11 @@ def test_reservoir_outliers_write_no_observations(spark, sf_small, monkeypatch):
 
     monkeypatch.setattr(profile, "materialize", None)
     assert reservoir_iqr_outliers(spark, sf_small).count() > 0
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    from caudal.operators import joins
+
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    assert joins.spread_by_rows(spark.range(200), "id").rdd.getNumPartitions() == 20
+    assert joins.spread_by_rows(spark.range(5), "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
