@@ -36,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A match of the pattern never spans a single space between two signs, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 BLOCK_BYTES = 24 << 20
+#: Words or tokens that are looked up at once; so many words a batch of results holds, unless one text has more.
+PIECE = 1 << 16
 #: Stored text for each group of distinct words, and how many groups there are at most where Spark cannot tell the size.
 BUCKET_BYTES = 32 << 20
 MAX_BUCKETS = 1 << 20
@@ -65,12 +67,62 @@ def _pack_words(words: list[bytes]) -> bytes:
         np.array([len(words)], "<u4").tobytes() + lengths.astype("<u4").tobytes() + b"".join(words))
 
 
+def _lengths_and_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each packed word, and the bytes of all words in a row."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    n = int(data[:4].view("<u4")[0])
+    return data[4:4 + 4 * n].view("<u4"), data[4 + 4 * n:]
+
+
 def _unpack_words(data: bytes) -> list[bytes]:
-    data = zstandard.ZstdDecompressor().decompress(data)
-    n = int(np.frombuffer(data, "<u4", 1)[0])
-    ends = 4 + 4 * n + np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64)
-    starts = [4 + 4 * n, *ends[:-1].tolist()]
-    return [data[s:e] for s, e in zip(starts, ends.tolist())]
+    lengths, joined = _lengths_and_bytes(data)
+    ends, joined = np.cumsum(lengths, dtype=np.int64).tolist(), joined.tobytes()
+    return [joined[s:e] for s, e in zip([0, *ends[:-1]], ends)]
+
+
+class _Strings:
+    """Runs of values (token ids or bytes) by number, in one array instead of an object for each."""
+
+    def __init__(self, numbers: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> None:
+        self.values, size = values, int(numbers.max()) + 1 if len(numbers) else 0
+        self.lengths, self.starts = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        self.lengths[numbers] = lengths
+        self.starts[numbers] = np.cumsum(lengths, dtype=np.int64) - lengths
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The runs of some numbers one after another. Numbers beyond the last known one raise IndexError."""
+        out = [self.values[:0]]
+        for at in range(0, len(numbers), PIECE):
+            some = numbers[at:at + PIECE]
+            lengths = self.lengths[some]
+            ends = np.cumsum(lengths)
+            out.append(self.values[np.arange(ends[-1]) + np.repeat(self.starts[some] - ends + lengths, lengths)])
+        return np.concatenate(out)
+
+
+def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column from the values of all its rows, given the number of values in each row."""
+    offsets = (np.concatenate([[0], np.cumsum(sizes)]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _texts(doc_ids: pa.Array, sizes: np.ndarray, numbers: np.ndarray, ids_of: _Strings,
+           bytes_of: _Strings | None) -> Iterator[pa.RecordBatch]:
+    """The ids of a block's texts, given their words' numbers, and with ``bytes_of`` what the ids stand for."""
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    start = 0
+    while start < len(sizes):
+        # As many texts as have PIECE words together, or one.
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + PIECE, "right")) - 1)
+        some = numbers[ends[start]:ends[end]]
+        tokens = np.concatenate([[0], np.cumsum(ids_of.lengths[some])])[ends[start:end + 1] - ends[start]]
+        ids = ids_of.joined(some)
+        columns = {"doc_id": doc_ids.slice(start, end - start), "ids": _binaries(ids, np.diff(tokens))}
+        if bytes_of:
+            total = np.concatenate([[0], np.cumsum(bytes_of.lengths[ids])])[tokens]
+            columns["bytes"] = _binaries(bytes_of.joined(ids), np.diff(total))
+        yield pa.record_batch(columns)
+        start = end
 
 
 class _Block:
@@ -98,6 +150,7 @@ class _Block:
         self.content.update(place)
         block = self.content.intdigest() >> 1
         words = [w[0].encode() if isinstance(w, tuple) else b" " + w.encode() for w in self.number]
+        self.number.clear()
         bucket_of = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int32, len(words))
         order = np.argsort(bucket_of, kind="stable")
         used, starts = np.unique(bucket_of[order], return_index=True)
@@ -131,6 +184,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     # More texts hold more distinct words, so their groups grow in number, not in size.
     buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), min(size // BUCKET_BYTES, MAX_BUCKETS))
     vocabulary = spark.sparkContext.broadcast(ranks)
+    result = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()} | ({"bytes": pa.binary()} if decoded else {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -161,25 +215,23 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     def assemble(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         # Workers keep what earlier groups took unless it is given back.
         pa.default_memory_pool().release_unused()
-        texts = texts.filter(pc.equal(texts.column("bucket"), -1))
-        known: dict[int, bytes] = {}
-        for numbers, ids in zip(replies.column("numbers"), replies.column("ids")):
-            known.update(zip(_unpack(numbers.as_py()).tolist(), _unpack_words(ids.as_py())))
+        texts = texts.filter(pc.equal(texts.column("bucket"), -1)).select(["doc_ids", "sizes", "numbers"])
+        numbers = [_unpack(n.as_py()) for n in replies.column("numbers")]
+        lengths, ids = zip(*(_lengths_and_bytes(i.as_py()) for i in replies.column("ids"))) if numbers else ((), ())
         del replies
-        doc_ids, out = [], []
-        for row in texts.select(["doc_ids", "sizes", "numbers"]).to_pylist():
-            numbers, at = _unpack(row["numbers"]), 0
-            for doc_id, size in zip(row["doc_ids"], row["sizes"]):
-                out.append(b"".join(map(known.__getitem__, numbers[at:at + size].tolist())))
-                doc_ids.append(doc_id)
-                at += size
-        del known
-        columns = {"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(out, pa.binary())}
-        del out
+        none = np.empty(0, "<u4")
+        ids_of = _Strings(np.concatenate([none, *numbers]), np.concatenate([none, *lengths]) // 4,
+                          np.concatenate([none, *(i.view("<u4") for i in ids)]))
+        del numbers, lengths, ids
+        bytes_of = None
         if decoded:
-            token = {rank: word for word, rank in vocabulary.value.items()}
-            columns["bytes"] = pa.array((_bytes(i.as_py(), token) for i in columns["ids"]), pa.binary())
-        return pa.table(columns)
+            tokens, ranks = list(vocabulary.value), np.fromiter(vocabulary.value.values(), np.int64)
+            bytes_of = _Strings(ranks, np.fromiter(map(len, tokens), np.int64), np.frombuffer(b"".join(tokens), np.uint8))
+        # Every piece travels as a batch of its own, so that neither side holds the results of a whole block twice.
+        return pa.Table.from_batches(
+            (batch for doc_ids, sizes, packed in zip(*texts.columns)
+             for batch in _texts(doc_ids.values, sizes.values.to_numpy(), _unpack(packed.as_py()), ids_of, bytes_of)),
+            result)
 
     # One shuffle carries the blocks; both their words and their texts are read from it.
     blocks = docs.mapInArrow(cut, _BLOCKS).repartition("block")

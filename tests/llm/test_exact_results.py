@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -189,3 +190,21 @@ def test_word_wise_encoding_equals_encoding_whole_texts(spark):
 def test_crc_of_a_documents_tokens_is_that_of_its_bytes(spark):
     row = spark.createDataFrame([(b"\x01\x00\x00\x00",)], "ids binary").selectExpr("crc32(ids) c").first()
     assert row["c"] == zlib.crc32(b"\x01\x00\x00\x00")
+
+
+def test_encoded_texts_leave_a_block_in_small_batches(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "PIECE", 10)
+    pick = np.random.default_rng(3)
+    ids = [pick.integers(0, 40, n).astype("<u4") for n in pick.integers(1, 4, 50)]
+    token = [bytes([65 + i]) * (i % 4 + 1) for i in range(40)]
+    ids_of = byte_bpe._Strings(np.arange(50), np.array([len(i) for i in ids]), np.concatenate(ids))
+    bytes_of = byte_bpe._Strings(np.arange(40), np.array([len(t) for t in token]), np.frombuffer(b"".join(token), np.uint8))
+    sizes = np.array([3, 0, 4, 25, 0, 9, 2, 0])
+    numbers = pick.integers(0, 50, sizes.sum())
+    batches = list(byte_bpe._texts(pa.array(range(8)), sizes, numbers, ids_of, bytes_of))
+    assert all(b.num_rows == 1 or sizes[b["doc_id"].to_numpy()].sum() <= 10 for b in batches) and len(batches) > 3
+    words = np.split(numbers, np.cumsum(sizes)[:-1])
+    expected = [np.concatenate([ids[0][:0], *(ids[n] for n in w)]) for w in words]
+    rows = pa.Table.from_batches(batches).to_pylist()
+    assert [r["ids"] for r in rows] == [e.tobytes() for e in expected]
+    assert [r["bytes"] for r in rows] == [b"".join(token[i] for i in e) for e in expected]
