@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from caudal.llm.common import documents, id_and_text, map_texts, words, written
+from caudal.llm.common import documents, free_shuffles, id_and_text, map_texts, words, written
 from caudal.llm.learning import held_out, known_labels, labelled_texts, sigmoid
 from caudal.workers import ship_package
 
@@ -224,6 +224,7 @@ def train(texts: DataFrame, n: int, toxic: float, size: int, rate: float = 0.05)
     rounds, epochs = (1, EPOCHS) if count_of_parts == 1 else (ROUNDS, 1)
     for number in range(rounds):
         _add(model, _average_changes(spark, parts, model, toxic, epochs, rate / (number + 1), number))
+        free_shuffles(spark)
     return model
 
 

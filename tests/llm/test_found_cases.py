@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import Window, functions as F
 
 from caudal.llm import (byte_bpe, compression_quality, licenses, line_quality, passages, personal_data, simhash, tiling,
                         toxicity)
+from caudal.llm.common import written
 from caudal.llm.components import connected_components
 from tests.llm.corpus import ODD, documents, prose
 
@@ -206,3 +209,28 @@ def test_a_text_full_of_short_numbers_takes_time_in_step_with_its_length(spark):
 
     seconds(1000)
     assert seconds(200_000) < 20 * max(1.0, seconds(20_000))
+
+
+def shuffles_left(spark, action, most=0):
+    """Shuffles of ``action`` whose files are still there when they should be ``most`` at last, and what it returned."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    numbers = lambda: {f.split("/shuffle_")[1].split("_")[0] for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before, result, end = numbers(), action(), time.monotonic() + 20
+    while len(numbers() - before) > most and time.monotonic() < end:
+        time.sleep(0.1)
+    return len(numbers() - before), result
+
+
+def test_shuffle_files_of_a_written_table_are_deleted(spark):
+    left, counts = shuffles_left(spark, lambda: written(spark.range(1000).groupBy("id").count(), "counts"))
+    assert left == 0
+    assert counts.count() == 1000
+
+
+def test_shuffle_files_do_not_add_up_while_the_network_is_trained(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART", 1000)
+    texts = spark.createDataFrame([(i, prose(i % 4, 20), i % 2) for i in range(16)], "doc_id long, text string, y int")
+    # Those of the last time that the texts were learned from may stay.
+    left, model = shuffles_left(spark, lambda: toxicity.train(texts, 16, 0.5, 2000), most=1)
+    assert left <= 1
+    assert len(model.known) > 20
